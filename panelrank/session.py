@@ -8,6 +8,7 @@ machine-local disk.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,8 +33,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``."""
+    """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a folder every executor can reach. Only a
+    local-mode session without the setting gets a fresh folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="panelrank-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
