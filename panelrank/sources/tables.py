@@ -8,14 +8,16 @@ from pyspark.sql import types as T
 from panelrank.sources.schema import SCHEMAS
 
 # CSV options that keep text exactly: RFC 4180 quoting (a quote is doubled), no
-# trimming on write, line breaks inside quoted cells, NULL as an unquoted empty
-# field and the empty string as a quoted one.
+# trimming on write, line breaks inside quoted cells, the empty string as a
+# quoted empty field and NULL as the marker \N (so a cell whose text is exactly
+# \N reads back as NULL).
+NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -26,7 +28,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -39,6 +41,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Directory and file-name filter from which a file stream reads table ``name`` of ``folder``.
+
+    A table stored as a directory of files is streamed as it is; a table
+    stored as one file is streamed from its folder, filtered to that file.
+    """
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return path, None
+    return folder.rstrip("/"), f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``), with its declared schema when known."""
     reader = spark.read
