@@ -51,12 +51,16 @@ def duplicate_event_entries(results: DataFrame, event_key: tuple[str, ...] = EVE
 
 def event_catalog(raw: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
     """Place and date text (first row by seq), row, id and file counts per event of the raw table."""
-    cells = raw.where(F.col("season_year").isNotNull()).dropDuplicates(["seq"])
+    cells = (
+        raw.where(F.col("season_year").isNotNull())
+        .select("seq", *event_key, "a1_location", "a2_date", normalize_id("ttfi_id").alias("id"), "source_file")
+        .distinct()
+    )
     return cells.groupBy(*event_key).agg(
         F.min_by("a1_location", "seq").alias("location"),
         F.min_by("a2_date", "seq").alias("date_text"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(normalize_id("ttfi_id")).alias("n_ids"),
+        F.countDistinct("id").alias("n_ids"),
         F.countDistinct("source_file").alias("n_files"),
     )
 

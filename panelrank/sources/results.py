@@ -44,13 +44,20 @@ def clean_results(raw: DataFrame, points_default: float | None = 0.0) -> DataFra
 
 
 def distinct_cells(results: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows that share a ``seq`` are copies of one sheet cell."""
-    return results.dropDuplicates(["seq"])
+    """One row per ``seq``; rows that share a ``seq`` are copies of one sheet cell.
+
+    Because repeated rows are exact copies, a ``distinct`` over the narrow
+    projection equals keeping one row per ``seq``, and it runs as a hash
+    aggregate that drops copies map-side, with no sort.
+    """
+    if "seq" not in results.columns:
+        raise ValueError("distinct_cells needs the seq column")
+    return results.distinct()
 
 
 def typed_results(raw: DataFrame) -> DataFrame:
     """Typed, cleaned results: one row per distinct ``seq`` with normalized text and numbers."""
-    return raw.dropDuplicates(["seq"]).select(
+    return raw.select(
         "seq",
         "season_year",
         normalize_id("ttfi_id").alias("entity_id"),
@@ -64,7 +71,7 @@ def typed_results(raw: DataFrame) -> DataFrame:
         parse_number("points_earned").alias("points"),
         "pool",
         "source_file",
-    )
+    ).distinct()
 
 
 def _not_number(c: str) -> F.Column:
@@ -81,8 +88,7 @@ def quarantine_bad_results(raw: DataFrame) -> DataFrame:
         .when(_not_number("total_seasonal_points"), F.lit("bad_total"))
     )
     return (
-        raw.dropDuplicates(["seq"])
-        .select(
+        raw.select(
             "seq",
             reason.alias("reason"),
             "source_file",
@@ -91,6 +97,7 @@ def quarantine_bad_results(raw: DataFrame) -> DataFrame:
             "total_seasonal_points",
         )
         .where(F.col("reason").isNotNull())
+        .distinct()
     )
 
 
