@@ -1,7 +1,13 @@
-"""Event-level tables: standings, field sizes and pair counts, duplicate entries, catalogue, total reconciliation.
+"""Event-level tables: standings, virtual matches, head-to-head records, field sizes, duplicates, catalogue.
 
 An event is ``(pool, season_year, tournament_name)``. Standings keep each id's
 best row in the event, so a player listed twice never plays themself.
+
+Virtual matches are quadratic in the field size by definition. They are built
+without a self-join inside an event: every standings row expands to the
+positions below it, and the loser's id is looked up by an equi-join on
+``(event, position)``. Both sides of that join are keyed by position, so even
+one event holding a large share of all rows spreads over every task.
 """
 
 from __future__ import annotations
@@ -29,6 +35,48 @@ def event_standings(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY)
     )
 
 
+def virtual_match_pairs(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
+    """One row per event and pair of positions ``i < j``: the id placed ``i`` beats the id placed ``j``."""
+    standings = event_standings(results, event_key)
+    winners = standings.where(F.col("position") < F.col("field_size")).select(
+        *event_key,
+        F.col("ttfi_id").alias("winner_id"),
+        F.col("position").alias("winner_position"),
+        F.explode(F.sequence(F.col("position") + 1, F.col("field_size"))).alias("loser_position"),
+    )
+    losers = standings.select(
+        *event_key, F.col("ttfi_id").alias("loser_id"), F.col("position").alias("loser_position")
+    )
+    return winners.join(losers, [*event_key, "loser_position"]).select(
+        *event_key,
+        "winner_id",
+        "loser_id",
+        F.col("winner_position").cast("int"),
+        F.col("loser_position").cast("int"),
+    )
+
+
+def head_to_head_records(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
+    """Per pool and unordered pair of ids (``id_a < id_b``): events met and wins of each side.
+
+    A pair meets at most once per event, so every group is bounded by the
+    number of events; partial aggregation runs before the shuffle.
+    """
+    pairs = virtual_match_pairs(results, event_key)
+    a_won = F.col("winner_id") < F.col("loser_id")
+    return (
+        pairs.select(
+            "pool",
+            F.least("winner_id", "loser_id").alias("id_a"),
+            F.greatest("winner_id", "loser_id").alias("id_b"),
+            a_won.cast("long").alias("a_won"),
+        )
+        .groupBy("pool", "id_a", "id_b")
+        .agg(F.count(F.lit(1)).alias("meetings"), F.sum("a_won").alias("wins_a"))
+        .withColumn("wins_b", F.col("meetings") - F.col("wins_a"))
+    )
+
+
 def event_pair_counts(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
     """Distinct rows, distinct players and virtual matches ``n(n-1)/2`` of every event, without forming pairs."""
     cells = distinct_cells(results.select("seq", *event_key, "ttfi_id"))
@@ -86,6 +134,20 @@ SELECT *, CAST(row_number() OVER (PARTITION BY pool, season_year, tournament_nam
        CAST(count(*) OVER (PARTITION BY pool, season_year, tournament_name) AS INTEGER) AS field_size
 FROM b"""
 
+VIRTUAL_MATCH_PAIRS_SQL = f"""WITH {CLEAN_RESULTS_SQL},
+b AS (SELECT pool, season_year, tournament_name, ttfi_id, max(points) AS points FROM r GROUP BY ALL),
+s AS (SELECT *, row_number() OVER (PARTITION BY pool, season_year, tournament_name ORDER BY points DESC, ttfi_id) AS position FROM b)
+SELECT w.pool, w.season_year, w.tournament_name, w.ttfi_id AS winner_id, l.ttfi_id AS loser_id,
+       CAST(w.position AS INTEGER) AS winner_position, CAST(l.position AS INTEGER) AS loser_position
+FROM s w JOIN s l USING (pool, season_year, tournament_name)
+WHERE w.position < l.position"""
+
+HEAD_TO_HEAD_RECORDS_SQL = f"""WITH m AS ({VIRTUAL_MATCH_PAIRS_SQL})
+SELECT pool, least(winner_id, loser_id) AS id_a, greatest(winner_id, loser_id) AS id_b, count(*) AS meetings,
+       CAST(sum(CASE WHEN winner_id < loser_id THEN 1 ELSE 0 END) AS BIGINT) AS wins_a,
+       CAST(sum(CASE WHEN winner_id > loser_id THEN 1 ELSE 0 END) AS BIGINT) AS wins_b
+FROM m GROUP BY ALL"""
+
 EVENT_PAIR_COUNTS_SQL = f"""WITH {CLEAN_RESULTS_SQL}
 SELECT pool, season_year, tournament_name, count(*) AS n_rows, count(DISTINCT ttfi_id) AS n_players,
        CAST(count(DISTINCT ttfi_id) * (count(DISTINCT ttfi_id) - 1) / 2 AS BIGINT) AS n_pairs

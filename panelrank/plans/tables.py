@@ -140,6 +140,14 @@ def event_standings(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_standings(results(spark, folder))
 
 
+def virtual_match_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return events.virtual_match_pairs(results(spark, folder))
+
+
+def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    return events.head_to_head_records(results(spark, folder))
+
+
 def event_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_pair_counts(results(spark, folder))
 

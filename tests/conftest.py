@@ -30,6 +30,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
@@ -87,3 +88,24 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-6) -> Non
                 assert abs(u - v) <= tol * max(1.0, abs(v)), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def assert_same_rows_exact(spark_df, folder: str, sql: str) -> None:
+    """The Spark result equals the DuckDB result as a multiset of rows, compared inside DuckDB.
+
+    For large outputs of exact (non-float) columns: the Spark rows are written
+    as parquet and both ``EXCEPT ALL`` directions must be empty.
+    """
+    out = os.path.join(tempfile.mkdtemp(prefix="panelrank-cmp-"), "got")
+    spark_df.write.parquet(out)
+    con = duck(folder)
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE VIEW want AS {sql}")
+    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
+    assert got_cols == want_cols, (got_cols, want_cols)
+    n_got, n_want = (con.execute(f"SELECT count(*) FROM {v}").fetchone()[0] for v in ("got", "want"))
+    assert n_got == n_want, (n_got, n_want)
+    extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchone()[0]
+    missing = con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchone()[0]
+    assert extra == 0 and missing == 0, (extra, missing)
