@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from panelrank.session import work_path
 from panelrank.sources.results import clean_results
-from panelrank.sources.tables import read_table, write_table
+from panelrank.sources.tables import read_table, spread_scan, write_table
 
 log = logging.getLogger("panelrank")
 
 
 def raw_results(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "results_long")
+    return spread_scan(read_table(spark, folder, "results_long"))
 
 
 def results(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def lag_panel_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_rows_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sheet_rows")
+    return spread_scan(read_table(spark, folder, "sheet_rows"))
 
 
 def write_and_reload(df: DataFrame, name: str, path: str | None = None) -> DataFrame:

@@ -70,6 +70,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the default parallelism when its scan yields fewer splits.
+
+    A Parquet file with one large row group is one split, so every step before
+    the first shuffle would run in a single task. A scan of many files already
+    has at least that many splits and comes back unchanged, so no extra shuffle
+    runs at scale. Filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet (default) or header CSV."""
     writer = df.write.mode("overwrite")
