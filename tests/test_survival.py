@@ -1,4 +1,4 @@
-"""Survival jobs against DuckDB, the reference life table, and the Cox fit against a direct numpy fit."""
+"""Survival jobs against DuckDB, a life table worked by hand, and the Cox fit against a direct numpy fit."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ def test_survival_job_matches_sql(spark, name, copy):
 
 
 def test_life_table_of_known_durations(spark):
-    # Counts of a published life table: (duration, events, censored) per distinct duration.
+    # A life table of 332 careers, 94 ended: (duration, events, censored) per distinct duration.
+    # The expected survival values are the products of (1 - events / at risk), worked by hand.
     table = [(1, 82, 91), (2, 5, 97), (3, 2, 3), (4, 5, 15), (5, 0, 32)]
     rows = [(d, 1) for d, e, c in table for _ in range(e)] + [(d, 0) for d, e, c in table for _ in range(c)]
     spans = spark.createDataFrame(rows, "duration int, observed int")
