@@ -9,7 +9,7 @@ import numpy as np
 
 from panelrank.plans import tables as jobs
 from panelrank.sources.schema import RESULTS_LONG_SCHEMA
-from panelrank.sources.tables import csv_round_trip
+from panelrank.sources.tables import csv_round_trip, spread_scan
 from panelrank.operators import sketches
 from tests.conftest import assert_same_rows, data_dir, duck_frame
 
@@ -53,3 +53,13 @@ def test_approx_distinct_within_five_percent(spark):
     assert len(m) == len(exact)
     assert (m.n_rows == m.n_rows_x).all()
     assert ((m.approx_players - m.approx_players_x).abs() <= 0.05 * m.approx_players_x).all()
+
+
+def test_spread_scan_only_widens_narrow_inputs(spark):
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_scan(narrow)
+    assert spread.rdd.getNumPartitions() == target
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=target * 2)
+    assert spread_scan(wide) is wide
