@@ -9,14 +9,18 @@ moves the rest of the copy to a neighbouring diagonal; those are merged.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrank.llm.common import ascii_lower
+from panelrank.llm.common import store
 from panelrank.llm.license_texts import NAMES, NOTICES, PASSAGES
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word, in UTF-8: ASCII digits and letters (lower-cased before) and everything beyond ASCII.
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Words in a run, for short names (found exactly) and for passages (found with changes).
 NAME_RUN, PASSAGE_RUN = 2, 5
 #: Diagonals of a passage this close belong to one copy, which must hold this share of the passage's runs.
@@ -24,30 +28,44 @@ MERGED_DIAGONALS = 8
 PASSAGE_SHARE = 0.5
 
 
-def _run_hashes(words: Column, width: int) -> Column:
-    return F.transform(words, lambda w, i: F.xxhash64(F.lit(width), w, *[F.get(words, i + k) for k in range(1, width)]))
+def words_of(text: str | None) -> list[bytes]:
+    return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
 
 
-def template_runs(spark: SparkSession) -> DataFrame:
-    """(template, label, named, exact, runs, place, run): every word run of every template; about 400 rows."""
-    rows = []
-    for texts, named, width in ((NAMES, True, NAME_RUN), (NOTICES, False, NAME_RUN), (PASSAGES, False, PASSAGE_RUN)):
-        for text, label in texts:
-            words = re.findall("[a-z0-9]+", text.lower())
-            rows.append((len(rows), label, named, width, words))
-    templates = spark.createDataFrame(rows, "template int, label string, named boolean, width int, words array<string>")
-    kinds = [
-        templates.where(F.col("width") == width).select(
-            "template",
-            "label",
-            "named",
-            F.lit(width == NAME_RUN).alias("exact"),
-            (F.size("words") - width + 1).alias("runs"),
-            F.posexplode(F.slice(_run_hashes(F.col("words"), width), F.lit(1), F.size("words") - width + 1)).alias("place", "run"),
-        )
-        for width in (NAME_RUN, PASSAGE_RUN)
+class Runs:
+    """Numbers every run of ``width`` words from a vocabulary, so that equal runs have equal numbers."""
+
+    def __init__(self, width: int, vocabulary: set[bytes]):
+        self.width = width
+        self.codes = {w: i for i, w in enumerate(sorted(vocabulary), 1)}
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, number) of the runs in ``words``; a run with any other word can't match and is left out."""
+        get = self.codes.get
+        codes = np.array([get(w, 0) for w in words], np.int64)
+        count = max(0, len(words) - self.width + 1)
+        number, known = np.full(count, self.width, np.int64), np.ones(count, bool)
+        for k in range(self.width):
+            part = codes[k : k + count]
+            number = number * (len(self.codes) + 1) + part
+            known &= part > 0
+        first = np.flatnonzero(known)
+        return first, number[first]
+
+
+def _templates() -> tuple[list[tuple], list[Runs]]:
+    """(template, label, named, exact, runs, place, run) of every word run of every template, and their vocabularies."""
+    texts = [(t, label, True, NAME_RUN) for t, label in NAMES]
+    texts += [(t, label, False, NAME_RUN) for t, label in NOTICES]
+    texts += [(t, label, False, PASSAGE_RUN) for t, label in PASSAGES]
+    numbering = [
+        Runs(width, {w for t, *_, k in texts if k == width for w in words_of(t)}) for width in (NAME_RUN, PASSAGE_RUN)
     ]
-    return kinds[0].union(kinds[1])
+    rows = []
+    for template, (text, label, named, width) in enumerate(texts):
+        places, runs = next(n for n in numbering if n.width == width).find(words_of(text))
+        rows += [(template, label, named, width == NAME_RUN, len(runs), p, r) for p, r in zip(places.tolist(), runs.tolist())]
+    return rows, numbering
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -56,36 +74,53 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_base`` counts the places of the three plain license names, ``first_word`` and ``last_word`` are the
     first and last of them (in words from 0, else NULL), and ``base_labels`` their labels. ``labels`` adds those
     of other notices and of license texts. ``score`` is the largest share of a template that was found, 0
-    without any. NULL is the empty text. Rows that repeat an id and its text get the same result.
+    without any. NULL is the empty text.
     """
-    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    worded = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words")
+    rows, numbering = _templates()
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, places, runs, ends = [], [], [], [0]
+            for text in batch.column(2):
+                words = words_of(text.as_py())
+                counts.append(len(words))
+                for first, number in (n.find(words) for n in numbering):
+                    places.append(first)
+                    runs.append(number)
+                ends.append(ends[-1] + len(places[-1]) + len(places[-2]))
+            found = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(places)), pa.array(np.concatenate(runs))], names=["word", "run"]
+            ) if places else pa.array([], pa.struct([("word", pa.int64()), ("run", pa.int64())]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)],
+                names=["row", "id", "n_words", "found"],
+            )
+
+    read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = read.schema["id"].dataType.simpleString()
+    texts = store(
+        read.mapInArrow(find_runs, f"row long, id {id_type}, n_words long, found array<struct<word:long,run:long>>"), "text-runs"
     )
-    texts = worded.select("id", "body", F.size("words").alias("n_words"))
-    both = F.concat(_run_hashes(F.col("words"), NAME_RUN), _run_hashes(F.col("words"), PASSAGE_RUN))
-    runs = worded.select("id", "body", F.size("words").alias("n"), F.posexplode(both).alias("k", "run"))
-    # The templates are constants of this library, so their few hundred rows are safe to broadcast.
-    votes = (
-        runs.join(F.broadcast(template_runs(docs.sparkSession)), "run")
-        .select("id", "body", "template", "label", "named", "exact", "runs", "place", (F.col("k") % F.col("n")).alias("word"))
-        .distinct()
+    templates = docs.sparkSession.createDataFrame(
+        rows, "template int, label string, named boolean, exact boolean, runs int, place long, run long"
     )
-    diagonals = votes.groupBy("id", "body", "template", "label", "named", "exact", "runs", (F.col("word") - F.col("place")).alias("diagonal")).agg(
+    # The templates are constants of this library, so their few hundred rows are safe to broadcast.
+    votes = texts.select("row", F.inline("found")).join(F.broadcast(templates), "run")
+    diagonals = votes.groupBy("row", "template", "label", "named", "exact", "runs", (F.col("word") - F.col("place")).alias("diagonal")).agg(
         F.count(F.lit(1)).alias("votes"), F.min("word").alias("first")
     )
-    one_template = Window.partitionBy("id", "body", "template").orderBy("diagonal")
+    one_template = Window.partitionBy("row", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(one_template)
     apart = F.col("exact") | F.coalesce(step > MERGED_DIAGONALS, F.lit(True))
     copies = (
         diagonals.withColumn("copy", F.sum(apart.cast("int")).over(one_template))
-        .groupBy("id", "body", "template", "label", "named", "exact", "runs", "copy")
+        .groupBy("row", "template", "label", "named", "exact", "runs", "copy")
         .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
         .where(F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(F.col("share") >= PASSAGE_SHARE))
     )
     named = F.when(F.col("named"), F.col("first"))
-    found = copies.groupBy("id", "body").agg(
+    found = copies.groupBy("row").agg(
         F.count(named).alias("n_base"),
         F.min(named).alias("first_word"),
         F.max(named).alias("last_word"),
@@ -93,15 +128,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("share").alias("score"),
     )
-    joined = texts.alias("t").join(
-        found.alias("f"), F.col("t.id").eqNullSafe(F.col("f.id")) & F.col("t.body").eqNullSafe(F.col("f.body")), "left"
-    )
-    return joined.select(
-        F.col("t.id").alias(id_col),
-        F.col("n_words").cast("long").alias("n_words"),
-        F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
-        F.col("first_word").cast("long").alias("first_word"),
-        F.col("last_word").cast("long").alias("last_word"),
+    return texts.join(found, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_words",
+        F.coalesce("n_base", F.lit(0)).alias("n_base"),
+        "first_word",
+        "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"),
         F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
