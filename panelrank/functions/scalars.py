@@ -49,9 +49,9 @@ def parse_number(c: Column | str, default: Column | float | None = None) -> Colu
 
 
 def parse_int(c: Column | str) -> Column:
-    """Text to int when it is a whole number after trimming, else NULL."""
+    """Text to int when it is a whole number of that type after trimming, else NULL."""
     text = trim_ws(c)
-    return F.when(text.rlike(INT_PATTERN) & (F.length(text) <= 10), text.cast("long")).cast("int")
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
 def round2(c: Column | str) -> Column:

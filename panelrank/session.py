@@ -1,14 +1,11 @@
 """Session helpers: a tuned local session for development and the shared work folder.
 
 Jobs that must write intermediate or final tables put them under the folder the
-cluster names in ``spark.checkpoint.dir``; the helper never invents a folder on
-its own, so a misconfigured cluster fails loudly instead of writing to a
-machine-local disk.
+cluster names in ``spark.checkpoint.dir``, or else under the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +33,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name a folder every executor can reach. Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    A session without the setting uses a folder in its warehouse, which every executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="panelrank-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

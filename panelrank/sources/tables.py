@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelrank.sources.schema import SCHEMAS
 
 # CSV options that keep text exactly: RFC 4180 quoting (a quote is doubled), no
 # trimming on write, line breaks inside quoted cells, the empty string as a
-# quoted empty field and NULL as the marker \N (so a cell whose text is exactly
-# \N reads back as NULL).
+# quoted empty field and NULL as the marker \N. A cell whose own text is \N, with
+# any number of backslashes, gets one more on writing and loses it on reading.
 NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -70,22 +71,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the default parallelism when its scan yields fewer splits.
-
-    A Parquet file with one large row group is one split, so every step before
-    the first shuffle would run in a single task. A scan of many files already
-    has at least that many splits and comes back unchanged, so no extra shuffle
-    runs at scale. Filters and column pruning still reach the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def _change_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    changed = {f.name: F.regexp_replace(f"`{f.name}`", pattern, replacement) for f in df.schema if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(changed)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet (default) or header CSV."""
+    if fmt == "csv":
+        df = _change_text(df, r"^(\\+N)\z", r"\\$1")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -97,7 +91,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV written by :func:`write_table` back with a declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return _change_text(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def csv_round_trip(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
