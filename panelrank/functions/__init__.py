@@ -11,6 +11,7 @@ from panelrank.functions.scalars import (
     normalize_id,
     parse_int,
     parse_number,
+    require_number,
     round2,
     season_from_name,
     trend_label,
@@ -28,6 +29,7 @@ __all__ = [
     "normalize_id",
     "parse_int",
     "parse_number",
+    "require_number",
     "round2",
     "season_from_name",
     "trend_label",

@@ -48,6 +48,13 @@ def parse_number(c: Column | str, default: Column | float | None = None) -> Colu
     return F.coalesce(value, default if isinstance(default, Column) else F.lit(float(default)))
 
 
+def require_number(c: Column | str) -> Column:
+    """Like :func:`parse_number`, but text that is neither blank nor a number fails the job, naming the text."""
+    value = parse_number(c)
+    unreadable = F.raise_error(F.concat(F.lit("not a number: "), _col(c))).cast("double")
+    return F.when(value.isNull() & (trim_ws(c) != ""), unreadable).otherwise(value)
+
+
 def parse_int(c: Column | str) -> Column:
     """Text to int when it is a whole number of that type after trimming, else NULL."""
     text = trim_ws(c)

@@ -12,13 +12,14 @@ one event holding a large share of all rows spreads over every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrank.functions import normalize_id
+from panelrank.functions import normalize_id, trim_ws
 from panelrank.sources.results import CLEAN_RESULTS_SQL, distinct_cells, id_sql
 
 EVENT_KEY = ("pool", "season_year", "tournament_name")
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
 def event_standings(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
@@ -113,6 +114,34 @@ def event_catalog(raw: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> Dat
     )
 
 
+def _day(year: Column, month: Column, day: Column) -> Column:
+    """The date, or NULL when there is no such day."""
+    return F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day).try_cast("date")
+
+
+def event_dates(text: Column, season: Column) -> Column:
+    """First and last day of a date text: ``5-8 Oct`` (in ``season``) or ``25/12/2023``; fields are NULL for other text."""
+    span = r"^(\d{1,2})-(\d{1,2}) ([A-Za-z]{3})$"
+    single = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+    text = trim_ws(text)
+    months = F.array(*[F.lit(m) for m in MONTHS])
+    month = F.array_position(months, F.lower(F.regexp_extract(text, span, 3)))
+    one_day = _day(F.regexp_extract(text, single, 3), F.regexp_extract(text, single, 2), F.regexp_extract(text, single, 1))
+    is_span = text.rlike(span)
+    first = F.when(is_span, _day(season, month, F.regexp_extract(text, span, 1))).when(text.rlike(single), one_day)
+    last = F.when(is_span, _day(season, month, F.regexp_extract(text, span, 2))).when(text.rlike(single), one_day)
+    return F.when(first <= last, F.struct(first.alias("start_date"), last.alias("end_date")))
+
+
+def event_calendar(raw: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
+    """Start and end of every event from its first row with a readable date, and its place in the season by start."""
+    rows = raw.where(F.col("season_year").isNotNull())
+    dated = rows.select("seq", *event_key, event_dates(F.col("a2_date"), F.col("season_year")).alias("days"))
+    events = dated.groupBy(*event_key).agg(F.min_by("days", F.when(F.col("days").isNotNull(), F.col("seq"))).alias("days"))
+    in_time = Window.partitionBy("pool", "season_year").orderBy(F.asc_nulls_last("days.start_date"), "tournament_name")
+    return events.select(*event_key, "days.start_date", "days.end_date", F.row_number().over(in_time).alias("time_order"))
+
+
 def total_points_reconciliation(results: DataFrame) -> DataFrame:
     """Per (sheet file, id): sheet total against the sum of event points, and the gap."""
     cells = distinct_cells(results.select("seq", "source_file", "ttfi_id", "points", "total"))

@@ -37,13 +37,14 @@ def season_rollup(results: DataFrame) -> DataFrame:
     )
 
 
-def supervised_panel(results: DataFrame, lags: int = 3, impute: bool = True) -> DataFrame:
+def supervised_panel(results: DataFrame, lags: int = 3) -> DataFrame:
     """Training panel: season rows with the totals of the ``lags`` previous rows and career volatility.
 
     Lags count rows, not years: rows of an id are ordered by season, then name.
     Career volatility (sample deviation of all the id's event points) comes from
     per-row counts, sums and sums of squares added over the id's season rows in
-    the same window partition, so no join is needed.
+    the same window partition, so no join is needed. It is always known: an id
+    with an earlier season row has at least two results.
     """
     cells = distinct_cells(
         results.select("seq", "ttfi_id", "season_year", "player_name", "state_institution", "total", "points")
@@ -71,10 +72,6 @@ def supervised_panel(results: DataFrame, lags: int = 3, impute: bool = True) ->
         career.alias("career_volatility"),
         *[F.lag("total_seasonal_points", k).over(ordered).alias(f"pts_lag_{k}") for k in range(1, lags + 1)],
     )
-    if impute:
-        mean = scalar(panel.agg(F.avg("career_volatility")))
-        if mean is not None:
-            panel = panel.withColumn("career_volatility", F.coalesce("career_volatility", F.lit(float(mean))))
     return panel.withColumn("momentum_yoy", F.col("pts_lag_1") - F.col("pts_lag_2")).where(
         F.col(f"pts_lag_{lags}").isNotNull()
     )

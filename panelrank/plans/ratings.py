@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.operators import ratings
 from panelrank.plans.common import results, write_and_reload
 
-__all__ = ["elo_rating_report", "elo_by_period", "elo_rating_history", "win_probabilities", "results"]
+__all__ = ["elo_rating_report", "elo_by_period", "elo_rating_history", "win_probabilities", "rating_calibration", "affiliation_strength", "results"]
 
 
 def elo_rating_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +25,14 @@ def elo_rating_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def win_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.win_probabilities(ratings.elo_ratings(results(spark, folder)))
+
+
+def rating_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the ratings predict; the rating history is written once, as every later step reads it."""
+    history = write_and_reload(ratings.placed_history(results(spark, folder)), "placed_ratings")
+    return ratings.rating_calibration(history)
+
+
+def affiliation_strength(spark: SparkSession, folder: str) -> DataFrame:
+    rows = results(spark, folder)
+    return ratings.affiliation_strength(rows, ratings.elo_history(rows))

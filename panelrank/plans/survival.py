@@ -35,3 +35,11 @@ def top_n_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_hazards(spark: SparkSession, folder: str) -> DataFrame:
     return survival.cox_hazards(results(spark, folder))
+
+
+def elite_exit_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.elite_exit_signals(results(spark, folder))
+
+
+def career_survival_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.survival_outlook(results(spark, folder))

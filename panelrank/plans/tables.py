@@ -133,6 +133,10 @@ def pool_season_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.pool_season_leaderboard(results(spark, folder))
 
 
+def season_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.season_rank_correlation(results(spark, folder))
+
+
 # --- events -------------------------------------------------------------------------------
 
 
@@ -160,6 +164,10 @@ def event_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_catalog(raw_results(spark, folder))
 
 
+def event_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return events.event_calendar(raw_results(spark, folder))
+
+
 def total_points_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return events.total_points_reconciliation(results(spark, folder))
 
@@ -182,6 +190,13 @@ def quarantine_bad_results(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
+def recover_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids found for results that lack one; the results table with them filled in is written for later jobs."""
+    raw = raw_results(spark, folder)
+    write_and_reload(raw_ops.fill_missing_ids(raw), "results_with_ids")
+    return raw_ops.recover_missing_ids(raw)
+
+
 def results_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     return raw_ops.results_row_audit(raw_results(spark, folder))
 

@@ -113,6 +113,39 @@ def passing_results(raw: DataFrame) -> DataFrame:
     return raw.where(ok)
 
 
+def _missing_id() -> F.Column:
+    return F.coalesce(normalize_id("ttfi_id"), F.lit("")) == ""
+
+
+def _name_key() -> F.Column:
+    """The words of a name in lower case and sorted, so that case, spacing and word order don't matter."""
+    words = F.split(clean_text_or_null(F.lower("player_name")), " ")
+    return F.array_join(F.array_sort(words), " ")
+
+
+def ids_by_name(raw: DataFrame) -> DataFrame:
+    """Per name key: the number of distinct registered ids seen with it, and the id when there is only one."""
+    known = raw.select(_name_key().alias("name_key"), normalize_id("ttfi_id").alias("id"))
+    known = known.where((F.col("id") != "") & (F.col("id") != PLACEHOLDER_ID)).distinct()
+    n = F.count(F.lit(1))
+    return known.groupBy("name_key").agg(n.alias("candidates"), F.when(n == 1, F.min("id")).alias("recovered_id"))
+
+
+def recover_missing_ids(raw: DataFrame) -> DataFrame:
+    """One row per ``seq`` without an id: the ids found under the same name, and the id when exactly one is."""
+    lost = raw.where(_missing_id()).select("seq", "player_name", _name_key().alias("name_key")).distinct()
+    return lost.join(ids_by_name(raw), "name_key", "left").select(
+        "seq", "player_name", F.coalesce("candidates", F.lit(0)).alias("candidates"), "recovered_id"
+    )
+
+
+def fill_missing_ids(raw: DataFrame) -> DataFrame:
+    """``raw`` with every missing id that its player's name settles filled in; all other cells stay as they are."""
+    keyed = raw.withColumn("name_key", F.when(_missing_id(), _name_key()))
+    filled = keyed.join(ids_by_name(raw), "name_key", "left").withColumn("ttfi_id", F.coalesce("recovered_id", "ttfi_id"))
+    return filled.select(*raw.columns)
+
+
 def results_row_audit(raw: DataFrame) -> DataFrame:
     """Per season (NULL included): rows, distinct seq, missing ids, placeholder ids, unreadable points."""
     no_id = F.col("ttfi_id").isNull() | (trim_ws("ttfi_id") == "")
@@ -196,3 +229,10 @@ SELECT season_year, count(*) AS n_rows, count(DISTINCT seq) AS n_distinct,
        count(*) FILTER (WHERE {number_sql('points_earned')} IS NULL) AS n_bad_points
 FROM results_long GROUP BY season_year
 """
+
+_NAME_KEY_SQL = f"array_to_string(list_sort(string_split({clean_sql('lower(player_name)')}, ' ')), ' ')"
+RECOVER_MISSING_IDS_SQL = f"""
+WITH a AS (SELECT seq, player_name, coalesce({id_sql('ttfi_id')}, '') AS id, {_NAME_KEY_SQL} AS k FROM results_long),
+c AS (SELECT k, count(DISTINCT id) AS n, min(id) AS id FROM a WHERE id NOT IN ('', '{PLACEHOLDER_ID}') GROUP BY k)
+SELECT DISTINCT a.seq, a.player_name, coalesce(c.n, 0) AS candidates, CASE WHEN c.n = 1 THEN c.id END AS recovered_id
+FROM a LEFT JOIN c USING (k) WHERE a.id = ''"""

@@ -102,3 +102,40 @@ def test_win_probabilities_are_complementary(spark):
     for r in rows:
         per_pool[r.pool].add(r.player_a)
     assert all(len(s) <= 5 for s in per_pool.values())
+
+
+def test_calibration_scores_every_match(spark, replay, monkeypatch):
+    """Small blocks, so that events span several of them, against a loop over all pairs."""
+    monkeypatch.setattr(ratings, "BLOCK", 7)
+    _, hist = replay
+    standings = duck_frame(data_dir("sf0.001"), events.EVENT_STANDINGS_SQL)
+    errors = defaultdict(list)
+    for (pool, season, event), rows in standings.sort_values("position").groupby(["pool", "season_year", "tournament_name"]):
+        before = [hist[(pool, season, event, i)][0] for i in rows.ttfi_id]
+        for a in range(len(before)):
+            for b in range(a + 1, len(before)):
+                p = 1 / (1 + 10 ** ((before[b] - before[a]) / 400))
+                errors[pool, season].append(((1 - p) ** 2, -np.log(p)))
+    got = {(r.pool, r.season_year): r for r in jobs.rating_calibration(spark, data_dir("sf0.001")).collect()}
+    assert set(got) == set(errors)
+    for key, each in errors.items():
+        assert got[key].matches == len(each)
+        assert np.allclose((got[key].brier, got[key].log_loss), np.mean(each, axis=0))
+
+
+def test_affiliation_takes_first_known_name_and_last_event(spark):
+    """Made-up rows: A plays two pools, names its institution late; C never names one but counts as an opponent."""
+    rows = [
+        (1, "P", 2024, "Cup", "A", 9.0, 50.0, " "), (2, "P", 2024, "Open", "A", 9.0, 60.0, "ka  north"),
+        (3, "P", 2024, "Cup", "C", 1.0, 10.0, None), (4, "Q", 2024, "Cup", "A", 5.0, 60.0, "MH"),
+        (5, "P", 2024, "Open", "B", 1.0, 20.0, "KA North"),
+    ]
+    df = spark.createDataFrame(
+        rows, "seq long, pool string, season_year int, tournament_name string, ttfi_id string, points double, total double, state_institution string"
+    )
+    history = ratings.elo_history(df)
+    after = {(r.pool, r.tournament_name, r.ttfi_id): r.rating_after for r in history.collect()}
+    (got,) = ratings.affiliation_strength(df, history).collect()
+    elo_a = (after["P", "Open", "A"] + 1500.0) / 2
+    assert (got.affiliation, got.season_year, got.players, got.mean_total) == ("KA NORTH", 2024, 2, 40.0)
+    assert got.mean_elo == pytest.approx((elo_a + after["P", "Open", "B"]) / 2)

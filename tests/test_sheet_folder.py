@@ -70,3 +70,12 @@ def test_csv_keeps_cells_that_look_like_the_null_marker(spark, tmp_path):
     df = spark.createDataFrame(texts, "t string")
     back = csv_round_trip(df, str(tmp_path / "t"))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_empty_lines_count_and_strict_reading_names_bad_numbers(spark, tmp_path):
+    sheet = "a,b,c,d,Pune\n,,,,1 May\nID,Name,State,Born,Institutional\n\n7,Asha,KA,,NA\n"
+    (tmp_path / "2024.csv").write_text(sheet, encoding="utf-8")
+    (row,) = unpivot_results(scan_sheets(spark, str(tmp_path))).collect()
+    assert (row.row_no, row.points) == (4, None)
+    with pytest.raises(Exception, match="not a number: NA"):
+        unpivot_results(scan_sheets(spark, str(tmp_path)), strict=True).collect()

@@ -35,6 +35,8 @@ CASES = {
     "rank_movement": (jobs.rank_movement, ranking.RANK_MOVEMENT_SQL),
     "rank_history_report": (jobs.rank_history_report, ranking.RANK_HISTORY_REPORT_SQL),
     "pool_season_leaderboard": (jobs.pool_season_leaderboard, ranking.POOL_SEASON_LEADERBOARD_SQL),
+    "season_rank_correlation": (jobs.season_rank_correlation, ranking.SEASON_RANK_CORRELATION_SQL),
+    "recover_missing_ids": (jobs.recover_missing_ids, raw_ops.RECOVER_MISSING_IDS_SQL),
     "event_standings": (jobs.event_standings, events.EVENT_STANDINGS_SQL),
     "event_pair_counts": (jobs.event_pair_counts, events.EVENT_PAIR_COUNTS_SQL),
     "duplicate_event_entries": (jobs.duplicate_event_entries, events.DUPLICATE_EVENT_ENTRIES_SQL),
