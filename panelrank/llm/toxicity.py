@@ -28,6 +28,8 @@ CUT = re.compile(rf"[{SENTENCE_ENDS}\s]")
 #: A sentence of more than twice this many characters is cut between words, so that it can't drown an insult.
 LONG_SENTENCE = 500
 LETTER, END, SPACE = 1, 2, 3
+#: Log-odds of a sentence in which nothing speaks for or against an insult.
+BACKGROUND = -4.0
 
 
 @cache
@@ -86,10 +88,9 @@ def sentence_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """The weight of every feature for a sentence, and the weight that all sentences share."""
+    """The weight of every feature in the log-odds of its sentence."""
 
     weights: np.ndarray
-    bias: float
 
     def sentences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each sentence of ``text`` starts, and its log-odds of being offensive."""
@@ -104,17 +105,17 @@ class ToxicityModel:
             starts.append(first + at)
             odds.append(np.add.reduceat(total, first + 1))
             at = end
-        return (np.concatenate(starts), np.concatenate(odds) + self.bias) if starts else (np.zeros(0, int), np.zeros(0))
+        return (np.concatenate(starts), np.concatenate(odds) + BACKGROUND) if starts else (np.zeros(0, int), np.zeros(0))
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """The probability that ``text`` is toxic, and if it is at least a half, the sentences to blame.
 
-        These are the ones that are more likely offensive than not, or else the likeliest one. Only what speaks
-        against a sentence counts, so that a long harmless text doesn't add up to a toxic one.
+        These are the ones that are more likely offensive than not, or else the likeliest one.
         """
-        text = text or ""
+        if not text:
+            return 0.0, []
         starts, odds = self.sentences(text)
-        score = float(-np.expm1(np.minimum(0, np.logaddexp(0, self.bias) - np.logaddexp(0, odds)).sum()))
+        score = float(-np.expm1(-np.logaddexp(0, odds).mean() - _evidence(odds).sum()))
         if score < 0.5:
             return score, []
         blamed = np.flatnonzero(odds >= min(0.0, odds.max()))
@@ -123,7 +124,15 @@ class ToxicityModel:
         return score, [{"start": s, "end": e, "score": c} for s, e, c in zip(starts[blamed].tolist(), ends[blamed].tolist(), chances.tolist())]
 
 
-def fit_bags(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, steps: int = 200, ridge: float = 1e-5) -> ToxicityModel:
+def _evidence(odds: np.ndarray) -> np.ndarray:
+    """What each sentence adds to the negative logarithm of a document's chance to be harmless.
+
+    The background chance isn't in it, so that a long harmless text doesn't add up to a toxic one.
+    """
+    return np.maximum(0, np.logaddexp(0, odds) - np.logaddexp(0, BACKGROUND))
+
+
+def fit_bags(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, steps: int = 200, ridge: float = 1e-4) -> ToxicityModel:
     """Fit sentence weights to document labels by gradient descent on the likelihood of the noisy-or.
 
     ``features[i]`` stands in sentence ``sentence[i]``, and sentence ``s`` belongs to document ``document[s]``.
@@ -139,19 +148,19 @@ def fit_bags(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, t
     kept = column[features] >= 0
     features, sentence = column[features[kept]], sentence[kept]
 
-    theta = np.append(np.zeros(len(used)), -4.0)
+    theta = np.zeros(len(used))
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        odds = np.bincount(sentence, theta[features], len(document)) + theta[-1]
-        harmless = np.minimum(np.bincount(document, -np.logaddexp(0, odds), len(toxic)), -1e-9)
+        odds = np.bincount(sentence, theta[features], len(document)) + BACKGROUND
+        harmless = -np.logaddexp(0, BACKGROUND) - np.bincount(document, _evidence(odds), len(toxic))
         by_document = np.where(toxic > 0, np.exp(harmless) / np.expm1(harmless), 1.0) / max(1, len(toxic))
-        by_sentence = by_document[document] / (1 + np.exp(-odds))
-        slope = np.append(np.bincount(features, by_sentence[sentence], len(used)) + ridge * theta[:-1], by_sentence.sum())
+        by_sentence = np.where(odds >= BACKGROUND, by_document[document] / (1 + np.exp(-odds)), 0)
+        slope = np.bincount(features, by_sentence[sentence], len(used)) + ridge * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
     weights = np.zeros(size, np.float32)
-    weights[used] = theta[:-1]
-    return ToxicityModel(weights, float(theta[-1]))
+    weights[used] = theta
+    return ToxicityModel(weights)
 
 
 def fit_toxicity_model(

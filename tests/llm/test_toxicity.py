@@ -58,7 +58,7 @@ def test_nothing_to_learn_from(spark):
     for labels in ([], [(1, 0)], [(1, None)]):
         model = fit_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert score_toxicity(docs, model).first().score < 0.5
-    assert score_toxicity(docs.limit(0), ToxicityModel(np.zeros(1 << 20, np.float32), -4)).count() == 0
+    assert score_toxicity(docs.limit(0), ToxicityModel(np.zeros(1 << 20, np.float32))).count() == 0
 
 
 def test_features_stay_within_words():
@@ -68,9 +68,9 @@ def test_features_stay_within_words():
 
 
 def test_held_out_documents_of_the_whole_table(spark):
-    folder = data_dir("sf0.01")
+    folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = document_toxicity(spark, folder).join(labels, "doc_id").where("held_out").collect()
     toxic, clean = [r.score for r in rows if r.toxic], [r.score for r in rows if not r.toxic]
-    assert len(toxic) > 3 and np.mean([(t > c) + 0.5 * (t == c) for t in toxic for c in clean]) > 0.9
-    assert np.mean([c < 0.5 for c in clean]) > 0.95
+    assert len(toxic) > 50 and np.mean([(t > c) + 0.5 * (t == c) for t in toxic for c in clean]) > 0.95
+    assert np.mean([t >= 0.5 for t in toxic]) > 0.85 and np.mean([c < 0.5 for c in clean]) > 0.99
