@@ -134,11 +134,14 @@ def is_marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _mark(counts: DataFrame, at_least: int, bitmap: np.ndarray) -> None:
-    """Set the bits of all keys counted ``at_least`` times; at most 2^20 words of the map reach the driver."""
+    """Set the bits of all keys counted ``at_least`` times; at most 2^20 words of the map reach the driver.
+
+    Only the upper half of each key is counted. That makes the shuffle smaller and at worst sets a bit too many.
+    """
     words = (
         counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-        .select(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("place"))
-        .select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
+        .select(F.shiftrightunsigned("key", 32 - MAP_BITS).alias("place"))
+        .select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, place & 63)").alias("bit"))
         .groupBy("word").agg(F.bit_or("bit").alias("bits"))
         .toArrow()
     )
@@ -172,13 +175,14 @@ def frequent_phrases(
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for words, _ in words_of(batch):
-                    keys, n = np.unique(words.phrases(length, bitmap)[1], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+                    halves = (words.phrases(length, bitmap)[1] >> np.uint64(32)).astype(np.uint32)
+                    keys, n = np.unique(halves, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(n)], names=["key", "n"])
 
         return count
 
     for length in range(1, longest):
-        _mark(read.mapInArrow(counted(length), "key long, n long"), at_least, bitmap)
+        _mark(read.mapInArrow(counted(length), "key int, n long"), at_least, bitmap)
 
     def as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

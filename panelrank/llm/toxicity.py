@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from panelrank.llm.common import store
+
 #: Letter sequences of these lengths are the features of a sentence, hashed to 2^20 numbers.
 SHORTEST, LONGEST = 4, 6
 FEATURE_BITS = 20
@@ -132,22 +134,11 @@ def _evidence(odds: np.ndarray) -> np.ndarray:
     return np.maximum(0, np.logaddexp(0, odds) - np.logaddexp(0, BACKGROUND))
 
 
-def fit_bags(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, steps: int = 200, ridge: float = 1e-4) -> ToxicityModel:
-    """Fit sentence weights to document labels by gradient descent on the likelihood of the noisy-or.
+def fit_bags(used: np.ndarray, features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, steps: int = 200, ridge: float = 1e-4) -> ToxicityModel:
+    """Fit weights of the ``used`` features to document labels by gradient descent on the likelihood of the noisy-or.
 
-    ``features[i]`` stands in sentence ``sentence[i]``, and sentence ``s`` belongs to document ``document[s]``.
+    ``used[features[i]]`` stands in sentence ``sentence[i]``, and sentence ``s`` belongs to document ``document[s]``.
     """
-    size, share = 1 << FEATURE_BITS, toxic.mean() if len(toxic) else 0.0
-    # A feature can only give a document away if it stands in several, and mostly in toxic ones.
-    pairs = np.unique(document[sentence].astype(np.int64) << FEATURE_BITS | features)
-    numbers = pairs & (size - 1)
-    seen, bad = np.bincount(numbers, minlength=size), np.bincount(numbers, toxic[pairs >> FEATURE_BITS], size)
-    used = np.flatnonzero((seen >= 3) & ((bad + 0.5 * share) / (seen + 0.5) > (1 + share) / 2))
-    column = np.full(size, -1)
-    column[used] = np.arange(len(used))
-    kept = column[features] >= 0
-    features, sentence = column[features[kept]], sentence[kept]
-
     theta = np.zeros(len(used))
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
@@ -158,7 +149,7 @@ def fit_bags(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, t
         slope = np.bincount(features, by_sentence[sentence], len(used)) + ridge * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         theta -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
-    weights = np.zeros(size, np.float32)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
     weights[used] = theta
     return ToxicityModel(weights)
 
@@ -184,33 +175,50 @@ def fit_toxicity_model(
     known = short.select("id", "hash").join(marks, "id").groupBy("hash").agg(F.max("toxic").alias("toxic"))
     first = [known.where(F.col("toxic") == label).orderBy("hash").limit(sample_per_label) for label in (0, 1)]
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+    # At most two samples of hashes are broadcast.
+    chosen = short.join(F.broadcast(first[0].union(first[1])), "hash").groupBy("hash", "toxic").agg(F.first("text").alias("text"))
+    sample = store(chosen, "labelled-texts")
+    used = _telling_features(sample)
+
+    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, key, toxic in zip(*[c.to_pylist() for c in batch.columns]):
-                if key not in seen:
-                    seen.add(key)
-                    found, owners = sentence_features(text)
-                    rows.append((key, toxic, found.astype(np.uint32).tobytes(), owners.astype(np.uint32).tobytes()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["hash", "toxic", "features", "owners"])
-
-    # At most two samples of hashes are broadcast, and as many texts' features reach the driver.
-    chosen = short.join(F.broadcast(first[0].union(first[1])), "hash").select("text", "hash", "toxic")
-    sample = {r.hash: r for r in chosen.mapInArrow(features, "hash long, toxic int, features binary, owners binary").dropDuplicates(["hash"]).toLocalIterator()}
-    bags = [sample[h] for h in sorted(sample)]
-    owners = [np.frombuffer(r.owners, np.uint32) for r in bags]
-    sizes = np.array([int(o.max()) + 1 if len(o) else 1 for o in owners], int)
+            for key, toxic, text in zip(*[c.to_pylist() for c in batch.columns]):
+                found, owners = sentence_features(text)
+                place = np.minimum(np.searchsorted(used, found), max(0, len(used) - 1))
+                kept = used[place] == found if len(used) else np.zeros(len(found), bool)
+                rows.append((key, toxic, len(read_sentences(text)[0]), place[kept].astype(np.int32).tobytes(), owners[kept].astype(np.int32).tobytes()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["hash", "toxic", "sentences", "features", "owners"])
+
+    # The features of the sampled texts reach the driver, where the few thousand weights are fitted.
+    bags = sorted(sample.select("hash", "toxic", "text").mapInArrow(selected, "hash long, toxic int, sentences int, features binary, owners binary").collect())
+    sizes = np.array([r.sentences for r in bags], int)
     shifts = np.cumsum(sizes) - sizes
     return fit_bags(
-        np.concatenate([np.frombuffer(r.features, np.uint32) for r in bags] or [np.zeros(0, np.uint32)]),
-        np.concatenate([o + s for o, s in zip(owners, shifts)] or [np.zeros(0, int)]),
+        used,
+        np.concatenate([np.frombuffer(r.features, np.int32) for r in bags] or [np.zeros(0, int)]),
+        np.concatenate([np.frombuffer(r.owners, np.int32) + s for r, s in zip(bags, shifts)] or [np.zeros(0, int)]),
         np.repeat(np.arange(len(bags)), sizes),
         np.array([r.toxic for r in bags], float),
     )
 
 
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The features that can give a text away: they stand in three texts or more, and mostly in toxic ones."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.unique(sentence_features(text)[0])
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(np.full(len(found), toxic, np.int32))], names=["feature", "toxic"])
+
+    share = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
+    counts = sample.select("toxic", "text").mapInArrow(each, "feature int, toxic int").groupBy("feature").agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("bad"))
+    telling = counts.where((F.col("seen") >= 3) & ((F.col("bad") + 0.5 * share) / (F.col("seen") + 0.5) > (1 + share) / 2))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``keep``, score, sentences) per row of ``docs``, from its whole text alone.
 
