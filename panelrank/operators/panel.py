@@ -2,24 +2,31 @@
 
 Windows here are partitioned by entity and run over per-(entity, season) rows
 that were aggregated first, so a window partition holds one row per season of
-an entity rather than its raw cells.
+an entity rather than its raw cells. Where an id can have many names a season,
+rows are numbered by range instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions import clean_text_or_null, delta_label
 from panelrank.operators._util import scalar
+from panelrank.operators.row_lags import number_rows, with_row_lags
 from panelrank.sources.results import CLEAN_RESULTS_SQL, clean_sql, distinct_cells
 
 
-def _first_known(value: str, order: str = "seq"):
+def first_known(value: str, order: str = "seq"):
     """The value of the first row by ``order`` whose value is not NULL."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
 
 
+def spread(n: Column, total: Column, squares: Column) -> Column:
+    """Sample deviation of ``n`` values from their sum and sum of squares; NULL below two values."""
+    return F.when(n >= 2, F.sqrt(F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))))
+
+
 def season_totals(results: DataFrame) -> DataFrame:
     """Max season total per (id, season); repeated rows need no de-duplication for a maximum."""
     return results.groupBy("ttfi_id", "season_year").agg(F.max("total").alias("total"))
@@ -32,7 +39,7 @@ def season_rollup(results: DataFrame) -> DataFrame:
     ).withColumn("player_name", clean_text_or_null("player_name"))
     return cells.groupBy("ttfi_id", "player_name", "season_year").agg(
         F.max("total").alias("total_seasonal_points"),
-        _first_known("state_institution").alias("state_institution"),
+        first_known("state_institution").alias("state_institution"),
         F.count(F.lit(1)).alias("n_results"),
     )
 
@@ -41,40 +48,56 @@ def supervised_panel(results: DataFrame, lags: int = 3) -> DataFrame:
     """Training panel: season rows with the totals of the ``lags`` previous rows and career volatility.
 
     Lags count rows, not years: rows of an id are ordered by season, then name.
-    Career volatility (sample deviation of all the id's event points) comes from
-    per-row counts, sums and sums of squares added over the id's season rows in
-    the same window partition, so no join is needed. It is always known: an id
-    with an earlier season row has at least two results.
+    Career volatility is the sample deviation of all the id's event points, from
+    the counts, sums and sums of squares of its season rows. It is always known:
+    an id with an earlier season row has at least two results.
     """
     cells = distinct_cells(
         results.select("seq", "ttfi_id", "season_year", "player_name", "state_institution", "total", "points")
     ).withColumn("player_name", clean_text_or_null("player_name"))
     rows = cells.groupBy("ttfi_id", "player_name", "season_year").agg(
         F.max("total").alias("total_seasonal_points"),
-        _first_known("state_institution").alias("state_institution"),
+        first_known("state_institution").alias("state_institution"),
         F.count(F.lit(1)).alias("n"),
         F.sum("points").alias("s1"),
         F.sum(F.col("points") * F.col("points")).alias("s2"),
     )
-    by_id = Window.partitionBy("ttfi_id")
-    n = F.sum("n").over(by_id)
-    s1 = F.sum("s1").over(by_id)
-    s2 = F.sum("s2").over(by_id)
-    variance = (s2 - s1 * s1 / n) / (n - 1)
-    career = F.when(n >= 2, F.sqrt(F.greatest(variance, F.lit(0.0))))
-    ordered = by_id.orderBy("season_year", "player_name")
-    panel = rows.select(
+    placed = number_rows(rows, "ttfi_id", ["season_year", "player_name"])
+    careers = placed.groupBy("ttfi_id").agg(spread(F.sum("n"), F.sum("s1"), F.sum("s2")).alias("career_volatility"))
+    return with_row_lags(placed, "ttfi_id", "total_seasonal_points", lags, "pts_lag_").join(careers, "ttfi_id").select(
         "ttfi_id",
         "player_name",
         "season_year",
         "total_seasonal_points",
         "state_institution",
-        career.alias("career_volatility"),
-        *[F.lag("total_seasonal_points", k).over(ordered).alias(f"pts_lag_{k}") for k in range(1, lags + 1)],
+        "career_volatility",
+        *[f"pts_lag_{k}" for k in range(1, lags + 1)],
+        (F.col("pts_lag_1") - F.col("pts_lag_2")).alias("momentum_yoy"),
+    )
+
+
+def leak_free_panel(results: DataFrame, lags: int = 3) -> DataFrame:
+    """Training panel with one row per id and season, whose features come from earlier seasons alone.
+
+    The label is the season's total. Features are the totals of the ``lags`` latest seasons before it (gaps are
+    skipped) and the deviation of all event points before it. Columns are those of the lag panel, which the forecasts read.
+    """
+    cells = distinct_cells(results.select("seq", "ttfi_id", "season_year", "player_name", "state_institution", "total", "points"))
+    seasons = cells.groupBy("ttfi_id", "season_year").agg(
+        F.max("total").alias("total_seasonal_points"),
+        clean_text_or_null(F.min_by("player_name", "seq")).alias("player_name"),
+        first_known("state_institution").alias("state_institution"),
+        F.count(F.lit(1)).alias("n"), F.sum("points").alias("s1"), F.sum(F.col("points") * F.col("points")).alias("s2"),
     )
-    return panel.withColumn("momentum_yoy", F.col("pts_lag_1") - F.col("pts_lag_2")).where(
-        F.col(f"pts_lag_{lags}").isNotNull()
+    # An id has one row per season, however many results it has.
+    career = Window.partitionBy("ttfi_id").orderBy("season_year")
+    before = career.rowsBetween(Window.unboundedPreceding, -1)
+    panel = seasons.select(
+        "ttfi_id", "player_name", "season_year", "total_seasonal_points", "state_institution",
+        spread(*[F.sum(c).over(before) for c in ("n", "s1", "s2")]).alias("career_volatility"),
+        *[F.lag("total_seasonal_points", i).over(career).alias(f"pts_lag_{i}") for i in range(1, lags + 1)],
     )
+    return panel.withColumn("momentum_yoy", F.col("pts_lag_1") - F.col("pts_lag_2")).where(F.col(f"pts_lag_{lags}").isNotNull())
 
 
 def calendar_lags(results: DataFrame, lags: int = 3) -> DataFrame:
@@ -176,12 +199,12 @@ def cohort_retention(results: DataFrame) -> DataFrame:
     active = with_debut.groupBy("debut_season", (F.col("season_year") - F.col("debut_season")).alias("k")).agg(
         F.count(F.lit(1)).alias("active")
     )
-    last = scalar(results.agg(F.max("season_year")))
+    last = scalar(results.agg(F.max("season_year"))) or 0
     cohorts = active.where(F.col("k") == 0).select("debut_season", F.col("active").alias("cohort_size"))
     grid = cohorts.select(
         "debut_season",
         "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.lit(int(last)) - F.col("debut_season"))).alias("k"),
+        F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("debut_season"))).alias("k"),
     )
     return (
         grid.join(active, ["debut_season", "k"], "left")
@@ -221,6 +244,19 @@ SELECT ttfi_id, player_name, season_year, total_seasonal_points, state_instituti
        pts_lag_1 - pts_lag_2 AS momentum_yoy
 FROM j WHERE pts_lag_3 IS NOT NULL"""
 
+LEAK_FREE_PANEL_SQL = f"""WITH {CLEAN_RESULTS_SQL},
+s AS (SELECT ttfi_id, season_year, max(total) AS total, {clean_sql('arg_min(player_name, seq)')} AS player_name,
+             arg_min(state_institution, seq) FILTER (WHERE state_institution IS NOT NULL) AS state_institution
+      FROM r GROUP BY ALL),
+l AS (SELECT *, lag(total, 1) OVER w AS a, lag(total, 2) OVER w AS b, lag(total, 3) OVER w AS c
+      FROM s WINDOW w AS (PARTITION BY ttfi_id ORDER BY season_year)),
+v AS (SELECT s.ttfi_id, s.season_year, stddev_samp(r.points) AS volatility
+      FROM s JOIN r ON r.ttfi_id = s.ttfi_id AND r.season_year < s.season_year GROUP BY ALL)
+SELECT ttfi_id, player_name, season_year, total AS total_seasonal_points, state_institution, volatility AS career_volatility,
+       a AS pts_lag_1, b AS pts_lag_2, c AS pts_lag_3, a - b AS momentum_yoy
+FROM l JOIN v USING (ttfi_id, season_year) WHERE c IS NOT NULL"""
+
+
 CALENDAR_LAGS_SQL = f"""WITH {CLEAN_RESULTS_SQL},
 t AS (SELECT ttfi_id, season_year, max(total) AS total FROM r GROUP BY ALL)
 SELECT t.ttfi_id, t.season_year, t.total, a.total AS lag_1, b.total AS lag_2, c.total AS lag_3,

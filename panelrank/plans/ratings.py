@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.operators import ratings
-from panelrank.plans.common import results, write_and_reload
-
-__all__ = ["elo_rating_report", "elo_by_period", "elo_rating_history", "win_probabilities", "rating_calibration", "affiliation_strength", "results"]
-
+from panelrank.operators import period_ratings, ratings
+from panelrank.plans.common import raw_results, results, write_and_reload
+from panelrank.session import work_path
 
 def elo_rating_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sequential Elo per pool with names, written as the ratings table."""
@@ -16,7 +14,12 @@ def elo_rating_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elo_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings.elo_ratings(results(spark, folder), by_period=True)
+    return period_ratings.elo_by_period(results(spark, folder))
+
+
+def elo_with_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings with draws, events in the order of their dates; stored after every season, so that the next can go on from there."""
+    return period_ratings.elo_with_draws(results(spark, folder), raw_results(spark, folder), work_path(spark, "season_ratings"))
 
 
 def elo_rating_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators import survival
-from panelrank.plans.common import results, write_and_reload
+from panelrank.plans.common import raw_results, results, write_and_reload
 
 
 def career_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +43,7 @@ def elite_exit_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def career_survival_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return survival.survival_outlook(results(spark, folder))
+
+
+def dated_stay_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.dated_stay_outlook(raw_results(spark, folder))

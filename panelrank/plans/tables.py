@@ -14,8 +14,9 @@ from panelrank.plans.common import (
     write_and_reload,
 )
 from panelrank.session import work_path
+from panelrank.sources import people
 from panelrank.sources import results as raw_ops
-from panelrank.sources.schema import RESULTS_LONG_SCHEMA
+from panelrank.sources.schema import LAG_PANEL_SCHEMA, RESULTS_LONG_SCHEMA
 from panelrank.sources.tables import csv_round_trip
 
 
@@ -213,3 +214,22 @@ def approx_season_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_players(results(spark, folder))
+
+
+# --- people -------------------------------------------------------------------------------
+
+
+def unregistered_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The players behind the placeholder id; the results table is written with an id of their own for each."""
+    raw = raw_results(spark, folder)
+    write_and_reload(people.name_unregistered(raw), "results_with_persons")
+    return people.unregistered_players(raw)
+
+
+def double_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return people.double_registrations(raw_results(spark, folder))
+
+
+def leak_free_lag_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The training panel without anything that was known only later, written in the form of the lag panel."""
+    return write_and_reload(panel.leak_free_panel(results(spark, folder)).select(*LAG_PANEL_SCHEMA.names), "leak_free_lag_panel")

@@ -117,7 +117,7 @@ def _missing_id() -> F.Column:
     return F.coalesce(normalize_id("ttfi_id"), F.lit("")) == ""
 
 
-def _name_key() -> F.Column:
+def name_key() -> F.Column:
     """The words of a name in lower case and sorted, so that case, spacing and word order don't matter."""
     words = F.split(clean_text_or_null(F.lower("player_name")), " ")
     return F.array_join(F.array_sort(words), " ")
@@ -125,7 +125,7 @@ def _name_key() -> F.Column:
 
 def ids_by_name(raw: DataFrame) -> DataFrame:
     """Per name key: the number of distinct registered ids seen with it, and the id when there is only one."""
-    known = raw.select(_name_key().alias("name_key"), normalize_id("ttfi_id").alias("id"))
+    known = raw.select(name_key().alias("name_key"), normalize_id("ttfi_id").alias("id"))
     known = known.where((F.col("id") != "") & (F.col("id") != PLACEHOLDER_ID)).distinct()
     n = F.count(F.lit(1))
     return known.groupBy("name_key").agg(n.alias("candidates"), F.when(n == 1, F.min("id")).alias("recovered_id"))
@@ -133,7 +133,7 @@ def ids_by_name(raw: DataFrame) -> DataFrame:
 
 def recover_missing_ids(raw: DataFrame) -> DataFrame:
     """One row per ``seq`` without an id: the ids found under the same name, and the id when exactly one is."""
-    lost = raw.where(_missing_id()).select("seq", "player_name", _name_key().alias("name_key")).distinct()
+    lost = raw.where(_missing_id()).select("seq", "player_name", name_key().alias("name_key")).distinct()
     return lost.join(ids_by_name(raw), "name_key", "left").select(
         "seq", "player_name", F.coalesce("candidates", F.lit(0)).alias("candidates"), "recovered_id"
     )
@@ -141,7 +141,7 @@ def recover_missing_ids(raw: DataFrame) -> DataFrame:
 
 def fill_missing_ids(raw: DataFrame) -> DataFrame:
     """``raw`` with every missing id that its player's name settles filled in; all other cells stay as they are."""
-    keyed = raw.withColumn("name_key", F.when(_missing_id(), _name_key()))
+    keyed = raw.withColumn("name_key", F.when(_missing_id(), name_key()))
     filled = keyed.join(ids_by_name(raw), "name_key", "left").withColumn("ttfi_id", F.coalesce("recovered_id", "ttfi_id"))
     return filled.select(*raw.columns)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target`` on the session's file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
     """Directory and file-name filter from which a file stream reads table ``name`` of ``folder``.
 
@@ -64,11 +74,10 @@ def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``), with its declared schema when known."""
-    reader = spark.read
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    if schema is None:
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
 
 
 def _change_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -77,16 +86,25 @@ def _change_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet (default) or header CSV."""
+    """Put ``df`` in place of ``path`` as Parquet (default) or header CSV.
+
+    The new table is written beside the old one, which stays readable until the new one is complete. It is not
+    deleted then but renamed to ``<path>.replaced-...``, for the caller to remove.
+    """
     if fmt == "csv":
         df = _change_text(df, r"^(\\+N)\z", r"\\$1")
-    writer = df.write.mode("overwrite")
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
+    fresh = f"{path}.writing-{run}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        writer.options(**CSV_WRITE_OPTIONS).csv(fresh)
     else:
-        writer.format(fmt).save(path)
+        writer.format(fmt).save(fresh)
+    if is_directory(spark, path):
+        move(spark, path, f"{path}.replaced-{run}")
+    move(spark, fresh, path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from panelrank.operators import events, ratings
+from panelrank.operators import events, period_ratings, ratings
 from panelrank.plans import ratings as jobs
 from tests.conftest import data_dir, duck_frame
 
@@ -30,7 +30,7 @@ def test_one_event_three_players(spark):
     df = _results(spark, [("P", 2024, "Open", "A", 30), ("P", 2024, "Open", "B", 20), ("P", 2024, "Open", "C", 10)])
     got = {r.ttfi_id: r.elo_rating for r in ratings.elo_ratings(df).collect()}
     assert got == {"A": 1531.26, "B": 1500.03, "C": 1468.71}
-    period = {r.ttfi_id: r.elo_rating for r in ratings.elo_ratings(df, by_period=True).collect()}
+    period = {r.ttfi_id: r.elo_rating for r in period_ratings.elo_by_period(df).collect()}
     assert period == {"A": 1516.0, "B": 1500.0, "C": 1484.0}
 
 
