@@ -24,8 +24,6 @@ RATINGS = "pool string, ttfi_id string, elo_rating double, events long"
 FOLD_ROWS = 1_000_000
 #: Ratings on each side of a block of matches.
 BLOCK = 1024
-#: Events rated before the ratings are written out, which cuts their lineage.
-STORE_EVERY = 5
 
 
 def scored_entries(results: DataFrame, order: list[Column | str], draws: bool = False, times: DataFrame | None = None) -> DataFrame:
@@ -79,12 +77,10 @@ def _one_event(field: DataFrame, k: float, scale: float) -> DataFrame:
     def expected(mine: pd.Series, others: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([_expected(np.asarray(a), np.asarray(b), np.asarray(n), scale) for a, b, n in zip(mine, others, counts)])
 
-    values = field.groupBy("pool", "elo_rating").agg(F.count(F.lit(1)).alias("n"))
-    # Ratings are hashed to blocks; there are enough of them that a block stays near its size.
-    parts = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / BLOCK))
-    sizes = values.groupBy("pool").agg(parts.alias("parts"))
+    # Ratings are hashed to blocks, enough of them that a block stays near its size.
+    parts = (F.floor(F.col("opponents") / BLOCK) + 1).alias("parts")
     blocks = (
-        values.join(sizes, "pool")
+        field.groupBy("pool", "elo_rating", parts).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("pool", "parts", F.pmod(F.xxhash64("elo_rating"), "parts").alias("block"))
         .agg(F.collect_list(F.struct("elo_rating", "n")).alias("v"))
     )
@@ -111,14 +107,17 @@ def _round_by_round(entries: DataFrame, ratings: DataFrame, k: float, initial: f
         return spark.read.parquet(path)
 
     entries = stored(entries, "rated-entries")
-    for number in range(1, (entries.agg(F.max("event_no")).first()[0] or 0) + 1):
+    first, last = entries.agg(F.min("event_no"), F.max("event_no")).first()
+    for number in range(first or 1, (last or 0) + 1):
         now = entries.where(F.col("event_no") == number).join(ratings, ["pool", "ttfi_id"], "left")
         field = now.withColumns({"elo_rating": F.coalesce("elo_rating", F.lit(initial)), "events": F.coalesce("events", F.lit(0))})
         moved = _one_event(field, k, scale)
-        ratings = ratings.join(moved, ["pool", "ttfi_id"], "left_anti").unionByName(moved)
-        if number % STORE_EVERY == 0:
-            ratings = stored(ratings, "ratings")
-    return stored(ratings, "ratings")
+        merged = ratings.join(moved, ["pool", "ttfi_id"], "full").select(
+            "pool", "ttfi_id", *[F.coalesce(moved[c], ratings[c]).alias(c) for c in ("elo_rating", "events")]
+        )
+        # Written after every event: the next one reads the ratings several times.
+        ratings = stored(merged, "ratings")
+    return ratings
 
 
 def rate(
