@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ UNKNOWN = "und"
 #: The bitmap of frequent fingerprints has 2^26 bits (8 MB) for any input. When it fills up, more phrases are
 #: counted than need be; the result stays the same.
 MAP_BITS = 26
+#: Fingerprints are counted in 2^10 ranges, each by one task at a time.
+RANGE_BITS = 10
 #: Texts are read in stretches of about this many characters, cut where a piece ends.
-STRETCH = 1 << 21
+STRETCH = 1 << 22
 
 BREAK = re.compile("[.,;:!?\n-\r]")
 _BASE = 0x9E3779B97F4A7C15
@@ -133,19 +136,42 @@ def is_marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _mark(counts: DataFrame, at_least: int, bitmap: np.ndarray) -> None:
-    """Set the bits of all keys counted ``at_least`` times; at most 2^20 words of the map reach the driver.
+def _counted_by_range(halves: np.ndarray, at_least: int) -> pa.RecordBatch:
+    """The upper halves of keys, counted: one row per range of them, with the halves and their counts side by side."""
+    keys, n = np.unique(halves, return_counts=True)
+    bounds = np.searchsorted(keys, np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64) << np.uint64(32 - RANGE_BITS)).astype(np.int32)
+    few = np.minimum(n, at_least).astype(np.uint16)
+    columns = [
+        pa.array(np.arange(1 << RANGE_BITS, dtype=np.int32)),
+        pa.BinaryArray.from_buffers(pa.binary(), 1 << RANGE_BITS, [None, pa.py_buffer(bounds * np.int32(4)), pa.py_buffer(keys)]),
+        pa.BinaryArray.from_buffers(pa.binary(), 1 << RANGE_BITS, [None, pa.py_buffer(bounds * np.int32(2)), pa.py_buffer(few)]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["range", "keys", "counts"])
 
-    Only the upper half of each key is counted. That makes the shuffle smaller and at worst sets a bit too many.
+
+def _mark(counted: DataFrame, at_least: int, bitmap: np.ndarray) -> None:
+    """Set the bits of all keys counted ``at_least`` times.
+
+    Only the upper half of each key is counted, which at worst sets a bit too many. So a range has a fixed number of
+    counters (16 MB), however many rows it gets, and 8 MB of bits reach the driver.
     """
-    words = (
-        counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-        .select(F.shiftrightunsigned("key", 32 - MAP_BITS).alias("place"))
-        .select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, place & 63)").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits"))
-        .toArrow()
-    )
-    bitmap[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for number, same_range in groupby(rows, key=lambda row: row[0]):
+            counters, marks = np.zeros(1 << 32 - RANGE_BITS, np.int32), np.zeros(1 << MAP_BITS - RANGE_BITS, bool)
+            for _, keys, counts in same_range:
+                found = np.frombuffer(keys, np.uint32) & np.uint32(len(counters) - 1)
+                # A key occurs once in a row; what is frequent already needs no further counting.
+                counters[found] = now = np.minimum(counters[found] + np.frombuffer(counts, np.uint16), at_least)
+                marks[found[now == at_least] >> np.uint32(32 - MAP_BITS)] = True
+            bits = np.packbits(marks, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits], pa.binary())], names=["range", "bits"])
+
+    sorted_ranges = counted.repartition("range").sortWithinPartitions("range")
+    size = len(bitmap) >> RANGE_BITS
+    for row in sorted_ranges.mapInArrow(add_up, "range int, bits binary").collect():
+        bitmap[row.range * size : (row.range + 1) * size] |= np.frombuffer(row.bits, np.uint64)
 
 
 @cache
@@ -161,6 +187,7 @@ def frequent_phrases(
     ``phrase`` is in lower case (A-Z only) with its words joined by single spaces; NULL stands for all words
     of the group. Phrases don't cross the marks ``.,;:!?`` or line ends. Rows without a group count as ``und``, NULL
     texts as empty. Fewer ``print_bits`` make fingerprints collide, which costs time only.
+    ``at_least`` is at most 65,535.
     """
     read = docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(group_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
     bitmap = np.zeros(1 << MAP_BITS - 6, np.uint64)
@@ -175,14 +202,12 @@ def frequent_phrases(
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for words, _ in words_of(batch):
-                    halves = (words.phrases(length, bitmap)[1] >> np.uint64(32)).astype(np.uint32)
-                    keys, n = np.unique(halves, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(n)], names=["key", "n"])
+                    yield _counted_by_range((words.phrases(length, bitmap)[1] >> np.uint64(32)).astype(np.uint32), at_least)
 
         return count
 
     for length in range(1, longest):
-        _mark(read.mapInArrow(counted(length), "key int, n long"), at_least, bitmap)
+        _mark(read.mapInArrow(counted(length), "range int, keys binary, counts binary"), at_least, bitmap)
 
     def as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
