@@ -31,7 +31,7 @@ MAP_BITS = 26
 #: Fingerprints are counted in 2^10 ranges, each by one task at a time.
 RANGE_BITS = 10
 #: Texts are read in stretches of about this many characters, cut where a piece ends.
-STRETCH = 1 << 22
+STRETCH = 1 << 21
 
 BREAK = re.compile("[.,;:!?\n-\r]")
 _BASE = 0x9E3779B97F4A7C15
