@@ -19,7 +19,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose language can't be told: those without a letter."""
     model = fit_language_model(docs.where(~held_out()))
     found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model, keep="doc")
-    return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    # Without any labelled text to learn from, letters alone decide.
+    known = F.col("lang_pred") != UNKNOWN if model.languages else F.col("doc.text").rlike(r"\p{L}")
+    return found.where(known).select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

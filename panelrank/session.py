@@ -6,10 +6,13 @@ cluster names in ``spark.checkpoint.dir``, or else under the warehouse.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger("panelrank")
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -33,11 +36,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
 
-    A session without the setting uses a folder in its warehouse, which every executor can reach as well.
+    A session without the setting uses a folder in its warehouse and warns: unless the warehouse is shared, other
+    machines can't reach it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        log.warning("spark.checkpoint.dir is not set; intermediate tables go to %s", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

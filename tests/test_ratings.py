@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelrank.functions import elo_update_loser, elo_update_winner
 from panelrank.operators import events, period_ratings, ratings
 from panelrank.plans import ratings as jobs
 from tests.conftest import data_dir, duck_frame
@@ -139,3 +141,9 @@ def test_affiliation_takes_first_known_name_and_last_event(spark):
     elo_a = (after["P", "Open", "A"] + 1500.0) / 2
     assert (got.affiliation, got.season_year, got.players, got.mean_total) == ("KA NORTH", 2024, 2, 40.0)
     assert got.mean_elo == pytest.approx((elo_a + after["P", "Open", "B"]) / 2)
+
+
+def test_update_functions_agree_with_the_fold(spark):
+    df = _results(spark, [("P", 2023, "A", "A", 10), ("P", 2023, "A", "B", 5), ("P", 2023, "B", "B", 10), ("P", 2023, "B", "A", 5)])
+    row = spark.range(1).select(elo_update_winner(F.lit(1484.0), F.lit(1516.0)).alias("B"), elo_update_loser(F.lit(1516.0), F.lit(1484.0)).alias("A")).first()
+    assert row.asDict() == {r.ttfi_id: r.elo_rating for r in ratings.elo_ratings(df).collect()}
