@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions import clean_text
-from panelrank.operators.forecast import BACKTEST, BASE, LABEL, BoostParams, assemble, fit_boosted, predict, season_error_curves, validated_tree_count
+from panelrank.operators.forecast import BASE, LABEL, BoostParams, assemble, fit_boosted, predict, season_error_curves, validated_tree_count
 
+#: Few, larger steps: the error of the last seasons picks how many of them are taken.
+SETTINGS = BoostParams(max_trees=50, rate=0.1, depth=5, patience=None, min_leaf=30)
 UNKNOWN = "unknown"
 #: An affiliation's effect is drawn towards zero as if so many of its rows had none.
 SHRINKAGE = 20.0
@@ -32,7 +34,7 @@ def affiliation_effects(scored: DataFrame, prediction: str = "prediction", label
     return scored.groupBy("affiliation").agg((error / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("effect"))
 
 
-def affiliation_points_forecast(panel: DataFrame, as_of: int = 2024, params: BoostParams = BACKTEST, seed: int = 100) -> DataFrame:
+def affiliation_points_forecast(panel: DataFrame, as_of: int = 2024, params: BoostParams = SETTINGS, seed: int = 100) -> DataFrame:
     """Both forecasts of every ``as_of`` row: (ttfi_id, player_name, total, predicted_without, predicted_with).
 
     Only earlier seasons steer the models: the last of them picks the number of trees. An affiliation without earlier rows
