@@ -6,7 +6,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from panelrank.operators import panel
 from panelrank.operators.affiliation_forecast import affiliation_points_forecast
