@@ -2,8 +2,9 @@
 
 Every run of k words in a text is joined to the places where the same run stands in a license template.
 Runs that belong to one copy of the template all have the same offset between the two places, the
-diagonal, so a diagonal's votes say how much of the template stands there. A changed, added or dropped word
-moves the rest of the copy to a neighbouring diagonal; those are merged.
+diagonal, so a diagonal's votes say how much of the template stands there. An added or dropped word moves the
+rest of the copy to a neighbouring diagonal; those are merged. A copy then counts by the distinct places of the
+template that it holds, so that one line of a license, however often it is repeated, is no copy.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from panelrank.llm.license_texts import NAMES, NOTICES, PASSAGES
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Words in a run, for short names (found exactly) and for passages (found with changes).
 NAME_RUN, PASSAGE_RUN = 2, 5
-#: Diagonals of a passage this close belong to one copy, which must hold this share of the passage's runs.
-MERGED_DIAGONALS = 8
+#: Words that may be added to or dropped from a copy of a passage in all, and the share of the passage's runs that it must
+#: hold. Within so few diagonals the runs stand in the passage's order and take up about its length.
+SHIFTED_WORDS = 30
 PASSAGE_SHARE = 0.5
 
 
@@ -106,19 +108,25 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     # The templates are constants of this library, so their few hundred rows are safe to broadcast.
     votes = texts.select("row", F.inline("found")).join(F.broadcast(templates), "run")
+    # A diagonal meets every place of a template once, so these lists are no longer than the template.
     diagonals = votes.groupBy("row", "template", "label", "named", "exact", "runs", (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("word").alias("first")
+        F.collect_list("place").alias("places"), F.min("word").alias("first")
     )
-    one_template = Window.partitionBy("row", "template").orderBy("diagonal")
-    step = F.col("diagonal") - F.lag("diagonal").over(one_template)
-    apart = F.col("exact") | F.coalesce(step > MERGED_DIAGONALS, F.lit(True))
-    copies = (
-        diagonals.withColumn("copy", F.sum(apart.cast("int")).over(one_template))
-        .groupBy("row", "template", "label", "named", "exact", "runs", "copy")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
-        .where(F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(F.col("share") >= PASSAGE_SHARE))
+    # Of notices that begin at one word ("cc by", "cc by nc") only the longest is meant.
+    names = (
+        diagonals.where(F.col("exact") & (F.size("places") == F.col("runs")))
+        .groupBy("row", "first")
+        .agg(F.max_by(F.struct("label", "named"), "runs").alias("name"))
+        .select("row", "name.label", "name.named", "first", F.lit(1.0).alias("share"))
     )
+    nearby = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, SHIFTED_WORDS)
+    passages = (
+        diagonals.where(~F.col("exact"))
+        .withColumn("held", F.size(F.array_distinct(F.flatten(F.collect_list("places").over(nearby)))))
+        .select("row", "label", "named", "first", (F.col("held") / F.col("runs")).alias("share"))
+        .where(F.col("share") >= PASSAGE_SHARE)
+    )
+    copies = names.unionByName(passages)
     named = F.when(F.col("named"), F.col("first"))
     found = copies.groupBy("row").agg(
         F.count(named).alias("n_base"),

@@ -7,12 +7,19 @@ NAMES = [
     ("general public license", "gpl"),
 ]
 
-#: Further short notices, with labels of their own.
+#: Further short notices, with labels of their own. "cc by" alone also stands in "sent cc by mail".
 NOTICES = [
     ("bsd license", "bsd"),
-    ("cc by", "cc-by"),
+    ("under cc by", "cc-by"),
+    ("under cc by nc", "cc-by-nc"),
+    ("under cc by sa", "cc-by-sa"),
+    ("cc by 3 0", "cc-by"),
+    ("cc by 4 0", "cc-by"),
     ("cc by nc", "cc-by-nc"),
     ("cc by sa", "cc-by-sa"),
+    ("creative commons attribution", "cc-by"),
+    ("creative commons attribution noncommercial", "cc-by-nc"),
+    ("creative commons attribution sharealike", "cc-by-sa"),
     ("isc license", "isc"),
     ("lesser general public license", "lgpl"),
     ("affero general public license", "agpl"),

@@ -18,18 +18,26 @@ FORMS = [
 #: Strings that may be random: long, with a digit and a letter.
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 LETTERS, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-#: Encodings, narrowest first: alphabet, and the share of equal pairs of characters that written text or
-#: plain numbers would show in it.
+#: Alphabets of encodings, narrowest first.
 ENCODINGS = [
-    (DIGITS + "abcdef", 0.10),
-    (DIGITS + "ABCDEF", 0.10),
-    (LETTERS + "234567", 0.066),
-    (DIGITS + LETTERS, 0.066),
-    (LETTERS + LETTERS.lower() + DIGITS + "+/", 0.066),
+    DIGITS + "abcdef",
+    DIGITS + "ABCDEF",
+    LETTERS + "234567",
+    DIGITS + LETTERS,
+    DIGITS + LETTERS.lower(),
+    LETTERS + LETTERS.lower() + DIGITS + "+/",
 ]
 #: A test rejects randomness beyond this many standard deviations.
 DEVIATIONS = 3.0
 FALSE_DISCOVERIES = 0.05
+#: Strings compete with others of similar length: below 32 characters, below 64, and longer.
+LENGTH_CLASSES = [32, 64]
+
+#: What one character costs in names, paths and numbers, in bits: letters by how common they are, digits, separators.
+ORDINARY_BITS = {"etaoin": 3.55, "shrdlu": 4.35, "cmfwypg": 5.5, "bvk": 6.5, "jxqz": 8.0, DIGITS: 3.33, "+/": 2.0}
+#: Neighbours in such text are mostly of one kind (small letter, capital, digit, separator): bits for staying, for changing.
+SAME_KIND_BITS, NEW_KIND_BITS = 0.42, 3.6
+KINDS = "[a-z]+|[A-Z]+|[0-9]+|[+/]+"
 
 SPAN = "struct<start:long,rank:int,end:long,kind:string,value:string>"
 
@@ -56,14 +64,22 @@ def _find(text: Column, rank: int, kind: str, pattern: str, group: int, least: i
     return F.when(text.rlike(pattern), kept).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def _inferred(value: Column, column: int) -> Column:
-    """The alphabet (0) or the equal-pair share (1) of the narrowest encoding that ``value`` fits."""
-    chosen = F.lit(ENCODINGS[-1][column])
-    for encoding in reversed(ENCODINGS[:-1]):
-        chosen = F.when(F.translate(value, encoding[0], "") == "", F.lit(encoding[column])).otherwise(chosen)
+def _alphabet(value: Column) -> Column:
+    """The alphabet of the narrowest encoding that ``value`` fits."""
+    chosen = F.lit(ENCODINGS[-1])
+    for alphabet in reversed(ENCODINGS[:-1]):
+        chosen = F.when(F.translate(value, alphabet, "") == "", F.lit(alphabet)).otherwise(chosen)
     return chosen
 
 
+def _ordinary_bits(value: Column) -> Column:
+    """Bits that ``value`` takes as ordinary text: its characters, and the changes between kinds of characters."""
+    small, size = F.lower(value), F.char_length(value)
+    characters = [(size - F.char_length(F.translate(small, letters, ""))) * bits for letters, bits in ORDINARY_BITS.items()]
+    stretches = F.size(F.regexp_extract_all(value, F.lit(KINDS), F.lit(0)))
+    return reduce(Column.__add__, characters) + (stretches - 1) * NEW_KIND_BITS + (size - stretches) * SAME_KIND_BITS
+
+
 def _sum(values: Column, each) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, v: total + each(v))
 
@@ -74,14 +90,14 @@ def _tested(candidates: Column) -> Column:
     coded = F.transform(
         plain,
         lambda s: F.struct(
-            s["span"].alias("span"), s["value"].alias("value"), _inferred(s["value"], 0).alias("alphabet"), _inferred(s["value"], 1).alias("alike")
+            s["span"].alias("span"), s["value"].alias("value"), _alphabet(s["value"]).alias("alphabet"), _ordinary_bits(s["value"]).alias("bits")
         ),
     )
     counted = F.transform(
         coded,
         lambda s: F.struct(
             s["span"].alias("span"),
-            s["alike"].alias("alike"),
+            s["bits"].alias("bits"),
             F.char_length(s["value"]).cast("double").alias("n"),
             F.char_length(s["alphabet"]).cast("double").alias("a"),
             F.transform(
@@ -93,7 +109,7 @@ def _tested(candidates: Column) -> Column:
     paired = F.transform(
         counted,
         lambda s: F.struct(
-            *[s[c].alias(c) for c in ("span", "alike", "n", "a")],
+            *[s[c].alias(c) for c in ("span", "bits", "n", "a")],
             _sum(s["counts"], lambda c: c * c).alias("squares"),
             _sum(s["codes"], lambda c: F.when(c > s["a"] / 2, 1.0).otherwise(0.0)).alias("high"),
             ((s["a"] + 1) / 2).alias("mid"),
@@ -104,7 +120,7 @@ def _tested(candidates: Column) -> Column:
     measured = F.transform(
         paired,
         lambda s: F.struct(
-            *[s[c].alias(c) for c in ("span", "alike", "n", "a", "squares", "high")],
+            *[s[c].alias(c) for c in ("span", "bits", "n", "a", "squares", "high")],
             (1 + _sum(s["pairs"], lambda p: F.when((p["x"] > s["a"] / 2) != (p["y"] > s["a"] / 2), 1.0).otherwise(0.0))).alias("runs"),
             (1 + 2 * s["high"] * (s["n"] - s["high"]) / s["n"]).alias("expected_runs"),
             (_sum(s["pairs"], lambda p: (p["x"] - s["mid"]) * (p["y"] - s["mid"])) / ((s["a"] * s["a"] - 1) / 12)).alias("serial"),
@@ -118,21 +134,35 @@ def _tested(candidates: Column) -> Column:
         return [uniform, runs, F.abs(s["serial"]) / F.sqrt(s["n"] - 1)]
 
     def chance(s: Column) -> Column:
-        expected = s["alike"] * s["n"] * (s["n"] - 1) / 2
-        z = (expected - (s["squares"] - s["n"]) / 2) / F.sqrt(expected)
-        return F.when(z > 0, 0.5 * F.exp(-z * z / 2)).otherwise(1.0)
+        # Ordinary text is this many times less likely to give the string than noise is, which bounds the chance.
+        return F.least(F.lit(1.0), F.pow(F.lit(2.0), s["n"] * F.log2(s["a"]) - s["bits"]))
 
     scored = F.transform(
         measured,
         lambda s: F.struct(
-            s["span"].alias("span"), F.when(reduce(Column.__and__, [d <= DEVIATIONS for d in deviations(s)]), chance(s)).otherwise(1.0).alias("p")
+            s["span"].alias("span"),
+            s["n"].alias("n"),
+            F.when(reduce(Column.__and__, [d <= DEVIATIONS for d in deviations(s)]), chance(s)).otherwise(1.0).alias("p"),
         ),
     )
     return scored
 
 
 def _discoveries(scored: Column) -> Column:
-    """Spans kept by the Benjamini-Hochberg rule over all candidates of one text."""
+    """Spans kept by the Benjamini-Hochberg rule among the candidates of one text that have a similar length."""
+
+    def length_class(n: Column) -> Column:
+        return sum(((n >= bound).cast("int") for bound in LENGTH_CLASSES), F.lit(0))
+
+    return F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(len(LENGTH_CLASSES))),
+            lambda one: _discoveries_of_class(F.filter(scored, lambda s: length_class(s["n"]) == one)),
+        )
+    )
+
+
+def _discoveries_of_class(scored: Column) -> Column:
     ranked = F.transform(
         F.array_sort(F.transform(scored, lambda s: s["p"])), lambda p, i: F.struct(p.alias("p"), (i + 1).alias("i"))
     )
@@ -155,8 +185,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     to a password, secret, token or key), ``access`` (cloud access key ids), ``hex`` (long hexadecimal
     strings) and ``random``. A string is ``random`` when, in the encoding it seems to use, its characters
     are uniform (chi-squared), don't clump (runs) and don't follow each other (serial correlation), and
-    ordinary text of its length would so seldom look alike that at most 5 % of the finds in a text are
-    expected to be false. Short strings give weak evidence and need company or luck. NULL is the empty text.
+    names, paths or numbers would so seldom give such a string that at most 5 % of the finds of similar length
+    in a text are expected to be false. NULL is the empty text.
     """
     read = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     text = F.col("text")
