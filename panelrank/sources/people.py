@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions import normalize_id
+from panelrank.operators._util import stored
 from panelrank.operators.events import EVENT_KEY
 from panelrank.sources.results import PLACEHOLDER_ID, clean_sql, id_sql, name_key
 
@@ -46,35 +47,39 @@ def _nearly_equal_names(names: DataFrame) -> DataFrame:
     forms = names.select("name_key", F.explode(F.array_distinct(F.array_append(shorter, F.col("name_key")))).alias("form"))
     forms = forms.select("name_key", F.xxhash64("form").alias("form"))
     a, b = (forms.select(F.col("name_key").alias(n), "form") for n in ("name_a", "name_b"))
-    pairs = a.join(b, "form").where("name_a <= name_b").select("name_a", "name_b").distinct()
+    pairs = a.join(b.hint("merge"), "form").where("name_a <= name_b").select("name_a", "name_b").distinct()
     return pairs.withColumn("edits", F.levenshtein("name_a", "name_b")).where("edits <= 1")
 
 
 def double_registrations(raw: DataFrame) -> DataFrame:
     """Pairs of ids that may be one player: (id_a < id_b, edits, shared_seasons).
 
-    Their names are at most one edit apart and they never play in the same event.
+    Their names are at most one edit apart and they never play in the same event. Events are compared by a join on
+    the event, so no pair is held once for every two events of its players. All joins shuffle, none is a broadcast.
     """
     rows = raw.where("season_year is not null").select(normalize_id("ttfi_id").alias("id"), name_key().alias("name_key"), *EVENT_KEY)
     rows = rows.where(~F.col("id").isin("", PLACEHOLDER_ID)).distinct()
     named = rows.select("id", "name_key").where("name_key != ''").distinct()
     alike = _nearly_equal_names(named.select("name_key").distinct())
     for side in ("a", "b"):
-        alike = alike.join(named.select(F.col("id").alias(side), F.col("name_key").alias(f"name_{side}")), f"name_{side}")
+        alike = alike.join(named.select(F.col("id").alias(side), F.col("name_key").alias(f"name_{side}")).hint("merge"), f"name_{side}")
     pairs = (
         alike.where("a != b")
         .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
         .agg(F.min("edits").alias("edits"))
     )
-    event = F.struct("pool", "tournament_name")
-    entries = rows.select("id", "season_year", event.alias("event")).distinct()
-    first, second = (entries.select(F.col("id").alias(f"id_{s}"), "season_year", F.col("event").alias(f"event_{s}")) for s in "ab")
-    together = (
-        pairs.join(first, "id_a").join(second, ["id_b", "season_year"])
-        .groupBy("id_a", "id_b")
-        .agg(F.count_distinct("season_year").alias("shared_seasons"), F.max(F.col("event_a") == F.col("event_b")).alias("met"))
-    )
-    return pairs.join(together, ["id_a", "id_b"], "left").where("met is null or not met").select(
+    pairs = stored(pairs, "nearly-equal-names")
+
+    def both(*columns: str) -> DataFrame:
+        """The pairs once for every value of ``columns`` that both ids have in ``rows``."""
+        one = rows.select("id", *columns).distinct()
+        first = pairs.join(one.withColumnRenamed("id", "id_a").hint("merge"), "id_a")
+        return first.join(one.withColumnRenamed("id", "id_b").hint("merge"), ["id_b", *columns])
+
+    met = both(*EVENT_KEY).select("id_a", "id_b").distinct()
+    seasons = both("season_year").groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("shared_seasons"))
+    apart = pairs.join(met.hint("merge"), ["id_a", "id_b"], "left_anti")
+    return apart.join(seasons.hint("merge"), ["id_a", "id_b"], "left").select(
         "id_a", "id_b", "edits", F.coalesce("shared_seasons", F.lit(0)).alias("shared_seasons")
     )
 

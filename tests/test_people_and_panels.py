@@ -117,3 +117,8 @@ def test_affiliation_forecast_is_no_worse_than_last_season(spark):
     error = {c: (rows[c] - rows["total_seasonal_points"]).abs().mean() for c in ("predicted_without", "predicted_with")}
     naive = (last["pts_lag_1"] - last["total_seasonal_points"]).abs().mean()
     assert max(error.values()) <= naive and error["predicted_with"] <= 1.05 * error["predicted_without"]
+
+
+def test_double_registrations_send_no_table_through_the_driver(spark):
+    plan = tables.double_registrations(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
