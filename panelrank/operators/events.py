@@ -3,11 +3,10 @@
 An event is ``(pool, season_year, tournament_name)``. Standings keep each id's
 best row in the event, so a player listed twice never plays themself.
 
-Virtual matches are quadratic in the field size by definition. They are built
-without a self-join inside an event: every standings row expands to the
-positions below it, and the loser's id is looked up by an equi-join on
-``(event, position)``. Both sides of that join are keyed by position, so even
-one event holding a large share of all rows spreads over every task.
+Virtual matches are quadratic in the field size by definition. An event's
+players are cut into groups, and groups meet groups: only groups are shuffled,
+the pairs are formed after it, and even one event holding a large share of all
+rows spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from panelrank.sources.results import CLEAN_RESULTS_SQL, distinct_cells, id_sql
 
 EVENT_KEY = ("pool", "season_year", "tournament_name")
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+#: Players of one event that meet each other or another such block in one row.
+BLOCK = 256
 
 
 def event_standings(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
@@ -36,24 +37,43 @@ def event_standings(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY)
     )
 
 
-def virtual_match_pairs(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
-    """One row per event and pair of positions ``i < j``: the id placed ``i`` beats the id placed ``j``."""
-    standings = event_standings(results, event_key)
-    winners = standings.where(F.col("position") < F.col("field_size")).select(
-        *event_key,
-        F.col("ttfi_id").alias("winner_id"),
-        F.col("position").alias("winner_position"),
-        F.explode(F.sequence(F.col("position") + 1, F.col("field_size"))).alias("loser_position"),
+def _matches(standings: DataFrame, event_key: tuple[str, ...], part: Column, parts: Column, together: tuple[str, ...]) -> DataFrame:
+    """Every match of every event, with the winner as struct ``w`` and the loser as ``l`` (position, ttfi_id).
+
+    An event's players are cut into ``parts`` groups by ``part`` (from 0) and groups meet groups, so that groups are
+    shuffled and never pairs. The result is partitioned by ``together`` and the two groups' numbers ``low`` and ``high``.
+    """
+    groups = standings.groupBy(*event_key, part.cast("int").alias("part"), parts.cast("int").alias("parts")).agg(
+        F.collect_list(F.struct("position", "ttfi_id")).alias("players")
+    )
+    meetings = groups.select(*event_key, "part", "players", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
+        *event_key, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "players"
     )
-    losers = standings.select(
-        *event_key, F.col("ttfi_id").alias("loser_id"), F.col("position").alias("loser_position")
+    # With its number given, the partitions aren't merged for being small: their pairs are many times larger.
+    tasks = int(standings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (
+        meetings.repartition(tasks, *together, "low", "high")
+        .groupBy(*event_key, "low", "high")
+        .agg(F.collect_list("players").alias("sides"))
+        .where((F.col("low") == F.col("high")) | (F.size("sides") == 2))
     )
-    return winners.join(losers, [*event_key, "loser_position"]).select(
+    one_side = met.select(*event_key, "low", "high", F.explode(F.col("sides")[0]).alias("p"), F.element_at("sides", -1).alias("others"))
+    pairs = one_side.select(*event_key, "low", "high", "p", F.explode("others").alias("q"))
+    won = F.col("p.position") < F.col("q.position")
+    return pairs.where(won | (F.col("low") < F.col("high"))).select(
+        *event_key, "low", "high", F.when(won, F.col("p")).otherwise(F.col("q")).alias("w"), F.when(won, F.col("q")).otherwise(F.col("p")).alias("l")
+    )
+
+
+def virtual_match_pairs(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
+    """One row per event and pair of positions ``i < j``: the id placed ``i`` beats the id placed ``j``."""
+    block, blocks = F.floor((F.col("position") - 1) / BLOCK), F.ceil(F.col("field_size") / BLOCK)
+    return _matches(event_standings(results, event_key), event_key, block, blocks, event_key).select(
         *event_key,
-        "winner_id",
-        "loser_id",
-        F.col("winner_position").cast("int"),
-        F.col("loser_position").cast("int"),
+        F.col("w.ttfi_id").alias("winner_id"),
+        F.col("l.ttfi_id").alias("loser_id"),
+        F.col("w.position").alias("winner_position"),
+        F.col("l.position").alias("loser_position"),
     )
 
 
