@@ -4,12 +4,15 @@ A player moves once per event, by ``k`` times the mean of (score - expected scor
 matches doesn't matter, so an event can be spread over tasks. Ratings are a table: a season can be rated
 from the stored ratings of the one before.
 
-Pools whose entries fit one task are folded there, all events in order. In larger pools the ``n``-th events of
-all pools are rated together, one Spark step after the other; blocks of players meet blocks of opponents.
+A pool's events follow each other, so they stream through one task, which holds one event and the players who have
+events to come. Only for pools with events too large for a task, the ``n``-th events of all these pools are rated
+together, one Spark step after the other; blocks of players meet blocks of opponents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +23,8 @@ from panelrank.operators.events import EVENT_KEY, event_calendar, event_standing
 from panelrank.session import work_path
 
 RATINGS = "pool string, ttfi_id string, elo_rating double, events long"
-#: Entries of one pool that a single task may fold.
-FOLD_ROWS = 1_000_000
+#: Opponents in one event that a single task may rate.
+FOLD_ROWS = 100_000
 #: Ratings on each side of a block of matches.
 BLOCK = 1024
 
@@ -48,24 +51,53 @@ def scored_entries(results: DataFrame, order: list[Column | str], draws: bool =
 
 def _expected(ratings: np.ndarray, others: np.ndarray, counts: np.ndarray, scale: float) -> np.ndarray:
     """Sum of the expected scores of each of ``ratings`` against ``counts`` players rated ``others``."""
-    return (counts / (1.0 + np.power(10.0, (others[None, :] - ratings[:, None]) / scale))).sum(axis=1)
+    mine, theirs = np.power(10.0, ratings / scale)[:, None], np.power(10.0, others / scale)[None, :]
+    return (counts * (mine / (mine + theirs))).sum(axis=1)
 
 
 def _fold(k: float, initial: float, scale: float):
-    """Rate all events of one pool in order, from the ratings it starts with."""
-
-    def fold(entries: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-        ratings = dict(zip(before["ttfi_id"], zip(before["elo_rating"], before["events"])))
-        for _, event in entries.sort_values(["event_no", "ttfi_id"]).groupby("event_no"):
-            old = [ratings.get(i, (initial, 0)) for i in event["ttfi_id"]]
-            r = np.array([rating for rating, _ in old])
-            values, counts = np.unique(r, return_counts=True)
-            expected = np.concatenate([_expected(r[i : i + BLOCK], values, counts, scale) for i in range(0, len(r), BLOCK)]) - 0.5
-            n = event["opponents"].to_numpy()
-            moved = np.rint((r + k * (event["score"].to_numpy() - expected) / np.maximum(n, 1)) * 100) / 100 if len(r) > 1 else r
-            ratings.update(zip(event["ttfi_id"], zip(moved.tolist(), [played + (len(r) > 1) for _, played in old])))
-        pool = entries["pool"].iat[0] if len(entries) else before["pool"].iat[0]
-        return pd.DataFrame([(pool, i, *state) for i, state in ratings.items()], columns=["pool", "ttfi_id", "elo_rating", "events"])
+    """Rate all events of the pools in a partition in order; event 0 holds the ratings that a pool starts with.
+
+    A player's row comes out after the last of its events, and nothing of it is kept.
+    """
+
+    def moved(old: np.ndarray, score: np.ndarray, opponents: np.ndarray) -> np.ndarray:
+        values, counts = np.unique(old, return_counts=True)
+        expected = np.concatenate([_expected(old[i : i + BLOCK], values, counts, scale) for i in range(0, len(old), BLOCK)]) - 0.5
+        return np.rint((old + k * (score - expected) / opponents) * 100) / 100
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ratings: dict[str, tuple[float, int]] = {}
+
+        def run(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+            ids, last, numbers = rows["ttfi_id"].tolist(), rows["last"].tolist(), rows["event_no"].to_numpy()
+            score, opponents = rows["score"].to_numpy(), rows["opponents"].to_numpy()
+            rating, events = rows["elo_rating"].to_numpy(copy=True), rows["events"].to_numpy(copy=True)
+            for a, b in zip(starts, [*starts[1:], len(rows)]):
+                if numbers[a] > 0:
+                    old = [ratings.pop(i, (initial, 0)) for i in ids[a:b]]
+                    rating[a:b], events[a:b] = [x for x, _ in old], [n for _, n in old]
+                    if b - a > 1:
+                        rating[a:b] = moved(rating[a:b], score[a:b], opponents[a:b])
+                        events[a:b] += 1
+                for i, done, *state in zip(ids[a:b], last[a:b], rating[a:b].tolist(), events[a:b].tolist()):
+                    if not done:
+                        ratings[i] = tuple(state)
+            return rows.assign(elo_rating=rating, events=events).loc[rows["last"], ["pool", "ttfi_id", "elo_rating", "events"]]
+
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if rows.empty:
+                continue
+            event = rows[["pool", "event_no"]]
+            starts = np.flatnonzero((event != event.shift()).any(axis=1))
+            # The last event may go on in the next batch.
+            held = rows.iloc[starts[-1] :].reset_index(drop=True)
+            if len(starts) > 1:
+                yield run(rows.iloc[: starts[-1]], starts[:-1])
+        if held is not None:
+            yield run(held, np.array([0]))
 
     return fold
 
@@ -125,17 +157,24 @@ def rate(
 ) -> DataFrame:
     """(pool, ttfi_id, elo_rating, events) after all ``entries``, going on from ``ratings`` if there are any.
 
-    ``events`` counts the events with an opponent; one without changes nothing. Pools with more than
-    ``fold_rows`` entries and ratings are rated event by event over all tasks, the others each in one task.
+    ``events`` counts the events with an opponent; one without changes nothing. Pools that have an event of more than
+    ``fold_rows`` players are rated event by event over all tasks, the others each in one task.
     """
     spark = entries.sparkSession
     if ratings is None:
         ratings = spark.createDataFrame([], RATINGS)
-    sizes = entries.select("pool").unionAll(ratings.select("pool")).groupBy("pool").count()
     # At most one name per fold_rows rows reaches the driver.
-    large = [r.pool for r in sizes.where(F.col("count") > fold_rows).collect()]
+    large = [r.pool for r in entries.where(F.col("opponents") >= fold_rows).select("pool").distinct().collect()]
     is_large = F.col("pool").isin(large)
-    folded = entries.where(~is_large).groupBy("pool").cogroup(ratings.where(~is_large).groupBy("pool")).applyInPandas(_fold(k, initial, scale), RATINGS)
+    known = ratings.where(~is_large).select("pool", F.lit(0).alias("event_no"), "ttfi_id", F.lit(0.0).alias("score"), F.lit(0).alias("opponents"), "elo_rating", "events")
+    played = entries.where(~is_large).select(
+        "pool", "event_no", "ttfi_id", "score", "opponents", F.lit(initial).cast("double").alias("elo_rating"), F.lit(0).cast("long").alias("events")
+    )
+    rows = known.unionAll(played)
+    rows = rows.withColumn("last", F.col("event_no") == F.max("event_no").over(Window.partitionBy("pool", "ttfi_id")))
+    # With its number given, the partitions aren't merged for being small, so pools run side by side.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folded = rows.repartition(tasks, "pool").sortWithinPartitions("pool", "event_no", "ttfi_id").mapInPandas(_fold(k, initial, scale), RATINGS)
     if not large:
         return folded
     return folded.unionByName(_round_by_round(entries.where(is_large), ratings.where(is_large), k, initial, scale))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from panelrank.operators import period_ratings
 from panelrank.operators.period_ratings import elo_by_period, elo_with_draws, rate, scored_entries
 from panelrank.plans import common
 from tests.conftest import data_dir
@@ -87,3 +88,15 @@ def test_mean_rating_stays(spark, tmp_path):
     found = elo_with_draws(common.results(spark, folder), common.raw_results(spark, folder), str(tmp_path / "r"))
     means = [r.m for r in found.groupBy("pool").agg({"elo_rating": "avg"}).toDF("pool", "m").collect()]
     assert means and all(abs(m - 1500) < 0.05 for m in means)
+
+
+def test_pools_of_many_small_events_take_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(period_ratings, "_round_by_round", None)
+    rows = made_up_rows()
+    entries = scored_entries(results(spark, rows), ["season_year", "tournament_name"])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        # An event has 14 players, a pool 84 entries; batches end within events.
+        assert rated(rate(entries, fold_rows=14)) == pytest.approx(replay(rows, False), abs=0.03)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
