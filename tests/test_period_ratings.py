@@ -100,3 +100,11 @@ def test_pools_of_many_small_events_take_one_pass(spark, monkeypatch):
         assert rated(rate(entries, fold_rows=14)) == pytest.approx(replay(rows, False), abs=0.03)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_seasons_of_many_small_events_take_one_pass_each(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(period_ratings, "_round_by_round", None)
+    rows = made_up_rows()
+    df = results(spark, rows)
+    found = elo_with_draws(df, df, str(tmp_path / "ratings"), fold_rows=14)
+    assert rated(found) == pytest.approx(replay(rows, True), abs=0.03)
