@@ -32,7 +32,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies; different texts under one id stay together."""
     staying = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("staying_id"))
-    return docs.join(staying, F.col("doc_id").eqNullSafe(F.col("staying_id")), "left_semi")
+    return docs.join(staying.hint("merge"), F.col("doc_id").eqNullSafe(F.col("staying_id")), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
