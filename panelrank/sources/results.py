@@ -140,10 +140,13 @@ def recover_missing_ids(raw: DataFrame) -> DataFrame:
 
 
 def fill_missing_ids(raw: DataFrame) -> DataFrame:
-    """``raw`` with every missing id that its player's name settles filled in; all other cells stay as they are."""
-    keyed = raw.withColumn("name_key", F.when(_missing_id(), name_key()))
-    filled = keyed.join(ids_by_name(raw), "name_key", "left").withColumn("ttfi_id", F.coalesce("recovered_id", "ttfi_id"))
-    return filled.select(*raw.columns)
+    """``raw`` with every missing id that its player's name settles filled in; all other cells stay as they are.
+
+    Rows with an id stay out of the join: without a name to look up, they would all meet in one task.
+    """
+    lost = raw.where(_missing_id()).withColumn("name_key", name_key())
+    filled = lost.join(ids_by_name(raw), "name_key", "left").withColumn("ttfi_id", F.coalesce("recovered_id", "ttfi_id"))
+    return raw.where(~_missing_id()).unionByName(filled.select(*raw.columns))
 
 
 def results_row_audit(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelrank.operators import panel
 from panelrank.operators.affiliation_forecast import affiliation_points_forecast
@@ -16,6 +17,7 @@ from panelrank.plans import forecast as forecast_jobs
 from panelrank.plans import tables
 from panelrank.plans.common import raw_results, results
 from panelrank.sources.people import UNREGISTERED_PLAYERS_SQL, double_registrations, name_unregistered
+from panelrank.sources.results import fill_missing_ids
 from tests.conftest import assert_same_rows, data_dir, duck_frame
 
 RAW = "seq long, season_year int, ttfi_id string, player_name string, pool string, tournament_name string"
@@ -32,6 +34,22 @@ def test_only_placeholders_get_new_ids(spark):
     assert [r.ttfi_id for r in name_unregistered(raw).orderBy("seq").collect()] == ["unregistered:bo lee", "7", None]
 
 
+def test_rows_with_an_id_stay_apart_when_missing_ones_are_filled_in(spark):
+    rows = [(i, 2024, None if i % 10 == 0 else str(i % 10), f"N{max(1, i % 10)}", "P", "E") for i in range(200)]
+    raw = spark.createDataFrame(rows, RAW).repartition(4)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = fill_missing_ids(raw).select("seq", "ttfi_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.seq: r.ttfi_id for r in found} == {i: str(max(1, i % 10)) for i in range(200)}
+    assert len({r.task for r in found if r.seq % 10}) == 4
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
