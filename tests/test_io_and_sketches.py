@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelrank.plans import tables as jobs
+from panelrank.sources import tables
 from panelrank.sources.schema import RESULTS_LONG_SCHEMA
 from panelrank.sources.tables import csv_round_trip
 from panelrank.operators import sketches
@@ -26,6 +28,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_no_csv_file_grows_beyond_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 10)
+    back = csv_round_trip(spark.range(25).coalesce(1), str(tmp_path / "t"))
+    assert sorted(r.id for r in back.collect()) == list(range(25))
+    assert sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == [5, 10, 10]
+
+
 def test_csv_round_trip_job_keeps_every_row(spark):
     folder = data_dir("odd")
     assert_same_rows(jobs.results_csv_round_trip(spark, folder), duck_frame(folder, "SELECT * FROM results_long"))
