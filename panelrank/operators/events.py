@@ -167,9 +167,11 @@ def event_calendar(raw: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> Da
     """Start and end of every event from its first row with a readable date, and its place in the season by start."""
     rows = raw.where(F.col("season_year").isNotNull())
     dated = rows.select("seq", *event_key, event_dates(F.col("a2_date"), F.col("season_year")).alias("days"))
-    events = dated.groupBy(*event_key).agg(F.min_by("days", F.when(F.col("days").isNotNull(), F.col("seq"))).alias("days"))
-    in_time = Window.partitionBy("pool", "season_year").orderBy(F.asc_nulls_last("days.start_date"), "tournament_name")
-    return events.select(*event_key, "days.start_date", "days.end_date", F.row_number().over(in_time).alias("time_order"))
+    # Two plain dates are aggregated by hashing; one struct of both would have all rows sorted first.
+    first_seq = F.when(F.col("days").isNotNull(), F.col("seq"))
+    events = dated.groupBy(*event_key).agg(*[F.min_by(f"days.{day}", first_seq).alias(day) for day in ("start_date", "end_date")])
+    in_time = Window.partitionBy("pool", "season_year").orderBy(F.asc_nulls_last("start_date"), "tournament_name")
+    return events.select(*event_key, "start_date", "end_date", F.row_number().over(in_time).alias("time_order"))
 
 
 def total_points_reconciliation(results: DataFrame) -> DataFrame:

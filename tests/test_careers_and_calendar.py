@@ -79,3 +79,10 @@ def test_reports_are_sorted_and_replace_older_ones(spark, tmp_path):
         mine = sorted((r.line_no, sign * r.value, r.ttfi_id, r.pool or "") for r in lines if r.report == report)
         assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
         assert [m[1:] for m in mine] == sorted(m[1:] for m in mine)
+
+
+def test_the_calendar_sorts_events_and_not_their_rows(spark):
+    raw = spark.createDataFrame([(1, "P", 2024, "E", "5-8 Oct")], "seq long, pool string, season_year int, tournament_name string, a2_date string")
+    calendar = events.event_calendar(raw)
+    assert tuple(calendar.first())[3:] == (dt.date(2024, 10, 5), dt.date(2024, 10, 8), 1)
+    assert "SortAggregate" not in calendar._jdf.queryExecution().executedPlan().toString()
