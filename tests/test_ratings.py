@@ -36,6 +36,20 @@ def test_one_event_three_players(spark):
     assert period == {"A": 1516.0, "B": 1500.0, "C": 1484.0}
 
 
+def test_every_pool_has_its_own_task(spark):
+    pools = ["Men", "Women", "Boys", "Girls"]
+    df = _results(spark, [(p, 2024, "Open", str(i), i) for p in pools for i in range(50)])
+    placed = ratings.elo_ratings(df).select("pool", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == len({r.task for r in placed}) == len(pools)
+
+
+def test_gaps_beyond_any_real_one_move_like_others(spark):
+    """With a small scale the favourite gains nothing, and an upset moves all of ``k``."""
+    rows = [("P", s, "Open", i, pt) for s, a, b in ((2021, 9, 1), (2022, 9, 1), (2023, 1, 9)) for i, pt in (("A", a), ("B", b))]
+    history = ratings.elo_history(_results(spark, rows), scale=0.5).where("ttfi_id = 'A'").orderBy("season_year").collect()
+    assert [r.rating_after for r in history] == [1516.0, 1516.0, 1484.0]
+
+
 def _round2(x):
     return float(np.rint(x * 100.0) / 100.0)
 
