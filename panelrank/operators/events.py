@@ -166,7 +166,9 @@ def event_dates(text: Column, season: Column) -> Column:
 def event_calendar(raw: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
     """Start and end of every event from its first row with a readable date, and its place in the season by start."""
     rows = raw.where(F.col("season_year").isNotNull())
-    dated = rows.select("seq", *event_key, event_dates(F.col("a2_date"), F.col("season_year")).alias("days"))
+    # An event has few date texts, so they are read after the rows are brought down to one per text.
+    texts = rows.groupBy(*event_key, "a2_date").agg(F.min("seq").alias("seq"))
+    dated = texts.select("seq", *event_key, event_dates(F.col("a2_date"), F.col("season_year")).alias("days"))
     # Two plain dates are aggregated by hashing; one struct of both would have all rows sorted first.
     first_seq = F.when(F.col("days").isNotNull(), F.col("seq"))
     events = dated.groupBy(*event_key).agg(*[F.min_by(f"days.{day}", first_seq).alias(day) for day in ("start_date", "end_date")])
