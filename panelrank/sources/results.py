@@ -10,6 +10,8 @@ minima or first-by-``seq`` values skip the de-duplication and its shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from panelrank.functions import clean_text_or_null, normalize_id, parse_int, par
 from panelrank.functions.scalars import NUMBER_PATTERN
 
 PLACEHOLDER_ID = "000000"
+#: Rows that a task compares to find copies; it holds all of them in memory.
+COMPARED_ROWS = 250_000
 
 
 def clean_results(raw: DataFrame, points_default: float | None = 0.0) -> DataFrame:
@@ -55,9 +59,14 @@ def distinct_cells(results: DataFrame) -> DataFrame:
     return results.distinct()
 
 
+def in_equal_parts(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``rows``, about ``n`` of them, dealt out by ``keys`` so that a task's share doesn't grow with the table."""
+    return rows.repartition(max(1, math.ceil(n / COMPARED_ROWS)), *keys)
+
+
 def typed_results(raw: DataFrame) -> DataFrame:
     """Typed, cleaned results: one row per distinct ``seq`` with normalized text and numbers."""
-    return raw.select(
+    typed = raw.select(
         "seq",
         "season_year",
         normalize_id("ttfi_id").alias("entity_id"),
@@ -71,7 +80,8 @@ def typed_results(raw: DataFrame) -> DataFrame:
         parse_number("points_earned").alias("points"),
         "pool",
         "source_file",
-    ).distinct()
+    )
+    return in_equal_parts(typed, raw.count(), "seq").distinct()
 
 
 def _not_number(c: str) -> F.Column:
