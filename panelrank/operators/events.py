@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions import normalize_id, trim_ws
 from panelrank.operators._util import scalar, stored
-from panelrank.sources.results import CLEAN_RESULTS_SQL, distinct_cells, id_sql
+from panelrank.sources.results import CLEAN_RESULTS_SQL, distinct_cells, id_sql, in_equal_parts
 
 EVENT_KEY = ("pool", "season_year", "tournament_name")
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -120,7 +120,8 @@ def event_pair_counts(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY
 
 def duplicate_event_entries(results: DataFrame, event_key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
     """(event, id) pairs entered under two or more distinct ``seq``, with their points in descending order."""
-    cells = distinct_cells(results.select("seq", *event_key, "ttfi_id", "points"))
+    rows = results.select("seq", *event_key, "ttfi_id", "points")
+    cells = distinct_cells(in_equal_parts(rows, results.count(), *event_key, "ttfi_id"))
     return (
         cells.groupBy(*event_key, "ttfi_id")
         .agg(F.count(F.lit(1)).alias("n_entries"), F.sort_array(F.collect_list("points"), asc=False).alias("points_list"))

@@ -95,3 +95,16 @@ def test_the_calendar_reads_every_date_text_of_an_event_once(spark):
     assert [tuple(r)[3:] for r in calendar.collect()] == [(dt.date(2024, 10, 5), dt.date(2024, 10, 8), 1)]
     before_grouping = calendar._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1]
     assert "RLIKE" not in before_grouping.upper()
+
+
+def test_more_rows_take_more_tasks_to_find_copies(spark, monkeypatch):
+    """Rows made up for the test, each loaded twice; every player stands twice in its event."""
+    monkeypatch.setattr(raw_ops, "COMPARED_ROWS", 20)
+    text = {c: F.lit("7") for c in ("final_rank_position", "a1_location", "a2_date", "state_institution", "source_file", "total_seasonal_points")}
+    rows = spark.range(100).select(F.col("id").alias("seq"), F.lit(2024).alias("season_year"), (F.col("id") % 50).cast("string").alias("ttfi_id"))
+    rows = rows.withColumns({"player_name": F.lit("n"), "tournament_name": F.lit("E"), "pool": F.lit("P"), "points_earned": F.lit("5"), **text})
+    raw = rows.unionAll(rows)
+    typed, entries = raw_ops.typed_results(raw), events.duplicate_event_entries(raw_ops.clean_results(raw))
+    assert typed.count() == 100 and typed.select(F.spark_partition_id()).distinct().count() > 5
+    assert sorted(r.n_entries for r in entries.collect()) == [2] * 50
+    assert entries.select(F.spark_partition_id()).distinct().count() > 5
