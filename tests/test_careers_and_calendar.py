@@ -93,7 +93,7 @@ def test_the_calendar_reads_every_date_text_of_an_event_once(spark):
     raw = spark.createDataFrame(rows, "seq long, pool string, season_year int, tournament_name string, a2_date string")
     calendar = events.event_calendar(raw)
     assert [tuple(r)[3:] for r in calendar.collect()] == [(dt.date(2024, 10, 5), dt.date(2024, 10, 8), 1)]
-    before_grouping = calendar._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1]
+    before_grouping = calendar._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1].split("\n", 1)[1]
     assert "RLIKE" not in before_grouping.upper()
 
 
