@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelrank.functions import clean_text_or_null, delta_label
 from panelrank.operators._util import scalar
 from panelrank.operators.row_lags import number_rows, with_row_lags
-from panelrank.sources.results import CLEAN_RESULTS_SQL, clean_sql, distinct_cells
+from panelrank.sources.results import CLEAN_RESULTS_SQL, clean_sql, distinct_cells, in_equal_parts
 
 
 def first_known(value: str, order: str = "seq"):
@@ -174,11 +174,11 @@ def entity_name_variants(results: DataFrame) -> DataFrame:
 
     Names per id are counted with a second ``groupBy`` and joined back on id, so
     an id with very many names is spread by the join instead of filling one
-    window partition.
+    window partition. Copies of a row have its id and name, so one shuffle by
+    both serves to drop the copies and to count the rest.
     """
-    cells = distinct_cells(results.select("seq", "ttfi_id", "season_year", "player_name")).withColumn(
-        "player_name", clean_text_or_null("player_name")
-    )
+    cells = results.select("seq", "ttfi_id", "season_year", clean_text_or_null("player_name").alias("player_name"))
+    cells = distinct_cells(in_equal_parts(cells, results.count(), "ttfi_id", "player_name"))
     names = cells.groupBy("ttfi_id", "player_name").agg(
         F.min("season_year").alias("first_season"),
         F.max("season_year").alias("last_season"),

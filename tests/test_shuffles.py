@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from panelrank.operators import features
+from panelrank.operators import features, panel
 from panelrank.sources import results
 
 
@@ -26,3 +26,10 @@ def test_a_task_compares_as_many_cells_of_a_long_table(cells, monkeypatch):
     found = features.event_volatility(cells)
     assert (["seq"], 20) in shuffles(found)
     assert sum(r.n_results for r in found.collect()) == 200
+
+
+def test_names_take_one_shuffle_of_the_cells(cells):
+    found = panel.entity_name_variants(cells)
+    assert not [keys for keys, _ in shuffles(found) if "seq" in keys]
+    assert sorted((r.ttfi_id, r.player_name) for r in found.collect()) == sorted((str(i % 7), f"N{i}") for i in range(14))
+    assert sum(r.n_rows for r in found.collect()) == 200
